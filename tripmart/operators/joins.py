@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +22,13 @@ DIMENSION_ROWS = 2_000_000
 def bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as it is.
 
-    The check reads at most ``max_rows + 1`` rows of the (small) side.
+    The side is persisted while it is counted, so the join reuses the rows the
+    check computed instead of deriving the dimension twice. Beyond the bound the
+    join stays a shuffle join (AQE may still split skewed partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept
 
 
 def with_zone(fact: DataFrame, zones: DataFrame, id_col: str, prefix: str,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def advisory_snapshot_load(spark: SparkSession, data_dir: str, now: dt.datetime
 def advisory_history(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The sighting history after folding every scrape date in ascending order."""
     now = run_clock(now)
-    raw = advisory_snapshot_load(spark, data_dir, now)
+    raw = advisory_snapshot_load(spark, data_dir, now).persist(StorageLevel.MEMORY_AND_DISK)
     ingested = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     return A.fold_history(raw, ADVISORY_SOURCE, ingested, batch_id_of(now))
 

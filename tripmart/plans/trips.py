@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import clean as C
 from tripmart.operators import mart as M
 from tripmart.sources.lineage import TRIP_SOURCE, with_lineage
-from tripmart.sources.tables import TRIP_COLUMNS, TRIP_INPUT_COLUMNS, TRIPS, read_table
+from tripmart.sources.tables import TRIP_COLUMNS, TRIP_INPUT_COLUMNS, TRIPS, read_table, table_path
 
 STRICT_COLUMNS = TRIP_COLUMNS + ["trip_duration_min"]
 
@@ -30,9 +30,26 @@ def raw_trips(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
     return with_lineage(landed_trips(spark, data_dir), TRIP_SOURCE, now)
 
 
+_WINDOWS: dict[tuple[str, float], tuple[dt.date, dt.date]] = {}
+
+
 def trip_window(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
-    """Valid pickup window from the loaded monthly files."""
-    return C.valid_window(landed_trips(spark, data_dir))
+    """Valid pickup window from the loaded monthly files.
+
+    Remembered per landed table and its modification time, so the jobs of one
+    run derive it once.
+    """
+    key = (table_path(data_dir, TRIPS), _modified(spark, table_path(data_dir, TRIPS)))
+    if key not in _WINDOWS:
+        _WINDOWS[key] = C.valid_window(landed_trips(spark, data_dir))
+    return _WINDOWS[key]
+
+
+def _modified(spark: SparkSession, path: str) -> float:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return float(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else -1.0
 
 
 def trip_clean(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
