@@ -1,7 +1,7 @@
 """Near-duplicate documents by an inverted join on MinHash signature coordinates.
 
-Every distinct shingle set is posted under the values of its first signature
-coordinates; sets that meet under a value are compared on whole signatures, and
+Every distinct shingle set is posted under the values of a few signature
+coordinates; sets that meet under a value are compared on a longer signature, and
 pairs with enough equal coordinates are confirmed on the full shingle sets.
 
 Two rounds keep large groups cheap. First each posting list is compared with its
@@ -25,11 +25,11 @@ from tripmart.llm.textarrays import (
     LOWER, WHITE_SPACE, flat_bytes, mix, running_hash, shingle_hashes, slices, word_bounds,
 )
 
-COORDINATES = 32  # of a signature
-POSTED = 10  # a pair at 0.8 shares none of so many with a chance of 1 in 10 million
-MATCHES = 15  # a pair at 0.8 has fewer equal coordinates with a chance of about 1 in 100,000
+POSTED = 10  # a pair at 0.8 shares none of so many coordinates with a chance of 1 in 10 million
+COORDINATES = 256  # compared per pair: the least hash in each 256th of the hash range, as one byte
+DEVIATIONS = 4.8  # a pair is confirmed unless its equal share is so far too low: a chance of 1 in a million
 LONG_LIST = 512  # posting lists above it are split by another coordinate
-_FACTORS = np.random.default_rng(5).integers(0, 2**63, COORDINATES, dtype=np.uint64) * 2 + 1
+_FACTORS = np.random.default_rng(5).integers(0, 2**63, POSTED, dtype=np.uint64) * 2 + 1
 _SLICE = 1 << 18
 
 
@@ -58,38 +58,53 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 n = np.diff(cuts)
                 some = np.flatnonzero(n)
                 sums = np.zeros((2, high - low), np.uint64)
-                least = np.zeros((high - low, COORDINATES), np.uint64)
+                least = np.zeros((high - low, POSTED), np.uint64)
+                signature = np.zeros((high - low, COORDINATES), np.uint8)  # 0: no shingle in that range
                 if len(some):
                     at = cuts[some]
                     sums[0, some] = np.add.reduceat(hashes, at)
                     sums[1, some] = np.add.reduceat(mix(hashes), at)
                     for k, factor in enumerate(_FACTORS):
                         least[some, k] = np.minimum.reduceat(hashes * factor, at)
-                keys = mix(least[:, :POSTED] + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
-                short = (mix(least) & np.uint64(0xFFFF)).astype("<u2")
+                    cell = np.repeat(np.arange(high - low), n) * COORDINATES + (hashes >> np.uint64(56)).astype(np.int64)
+                    first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])  # hashes are sorted
+                    signature.ravel()[cell[first]] = 1 + (mix(hashes[first]) % np.uint64(255)).astype(np.uint8)
+                keys = mix(least + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(n.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                     pa.array([row.tobytes() for row in short], pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
+                     pa.array([row.tobytes() for row in signature], pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_a", "set_b", "signature", "keys"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_a long, set_b long, signature binary, keys array<long>")
 
 
-def _equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(a == b, axis=-1)
+def _alike(a: np.ndarray, b: np.ndarray, shingles: np.ndarray, share: float) -> np.ndarray:
+    """Whether enough coordinates are equal for sets that may have ``share`` in common.
+
+    ``shingles`` is the size of both sets together. The coordinates are a sample of
+    the union without repetition, so for small sets the estimate is nearly exact.
+    """
+    either = np.maximum(np.count_nonzero(a | b, axis=-1), 1)
+    equal = np.count_nonzero((a == b) & (a > 0), axis=-1)
+    unseen = np.maximum(1 - either * (1 + share) / shingles, 0.02)
+    return equal >= either * share - DEVIATIONS * np.sqrt(either * share * (1 - share) * unseen) - 1
 
 
 def _signature_rows(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
-def _enough_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            equal = _equal(_signature_rows(batch.column("sa")), _signature_rows(batch.column("sb")))
-            yield batch.select(["a", "b"]).filter(pa.array(equal >= MATCHES))
+def _enough_matches(share: float):
+    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                alike = _alike(_signature_rows(batch.column("sa")), _signature_rows(batch.column("sb")),
+                               batch.column("shingles").to_numpy(), share)
+                yield batch.select(["a", "b"]).filter(pa.array(alike))
+
+    return matching
 
 
 def _open_pairs(least_share: float):
@@ -109,16 +124,26 @@ def _open_pairs(least_share: float):
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not len(table):
             return
-        lists, ids, part, n = (table[c].to_numpy() for c in ("list", "id", "component", "n"))
+        lists, ids, part, n, side, at, then = (
+            table[c].to_numpy() for c in ("list", "id", "component", "n", "side", "at", "next"))
+        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, POSTED)
         signature = _signature_rows(table["signature"])
         cuts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1], True])
         found = [np.empty((0, 2), np.int64)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             for i in range(a, b - 1):
-                others = np.arange(i + 1, b)
-                fit = (part[others] != part[i]) & (np.minimum(n[others], n[i]) >= least_share * np.maximum(n[others], n[i]))
-                others = others[fit]
-                others = others[_equal(signature[others], signature[i]) >= MATCHES]
+                fit = (part[i + 1:b] != part[i]) & (side[i + 1:b] != side[i])
+                fit &= np.minimum(n[i + 1:b], n[i]) >= least_share * np.maximum(n[i + 1:b], n[i])
+                others = np.flatnonzero(fit) + i + 1
+                if len(others):
+                    others = others[_alike(signature[others], signature[i], n[others] + n[i], least_share)]
+                if len(others):  # a pair counts in the list of the first coordinates it shares
+                    shared = keys[others] == keys[i]
+                    once = np.argmax(shared, axis=1) == at[i]
+                    if then[i] >= 0:
+                        shared[:, at[i]] = False
+                        once &= np.argmax(shared, axis=1) == then[i]
+                    others = others[once]
                 if len(others):
                     found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], 1))
         out = np.unique(np.concatenate(found), axis=0)
@@ -156,30 +181,34 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
     return written(joined.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"), "confirmed-links")
 
 
-def _split_lists(lists: DataFrame, least_share: float) -> list[DataFrame]:
-    """Open pairs of all posting lists; a long list is split by the coordinates after the last one used."""
-    found, width = [], partitions(lists.sparkSession)
-    columns = ("list", "id", "component", "n", "signature")
-    for depth in range(4):
-        sizes = lists.groupBy("list").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
-        lists = written(lists.join(sizes.where("x != y").drop("x", "y"), "list"), "posting-lists")
-        short = lists.where(F.col("size") <= LONG_LIST)
-        long = lists.where(F.col("size") > LONG_LIST)
-        if depth == 3:  # still long: compare it part by part, each two parts in a list of their own
-            parts = F.ceil(F.col("size") / LONG_LIST)
-            own = F.pmod(F.xxhash64("id"), parts)
-            other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-            long = long.withColumn("own", own).withColumn("other", other)
-            short = short.unionByName(long.withColumn(
-                "list", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other"))
-        found.append(short.select(*columns).repartition(width, "list").sortWithinPartitions("list", "id")
-                     .mapInArrow(_open_pairs(least_share), "a long, b long"))
-        if depth == 3 or long.isEmpty():
-            return found
-        later = F.posexplode(F.col("keys")).alias("next", "key")
-        lists = (long.drop("size").select("*", later).where("next > at")
-                 .withColumn("list", F.xxhash64("list", "key")).withColumn("at", F.col("next")).drop("next", "key"))
-    return found
+def _mixed(lists: DataFrame) -> DataFrame:
+    """Posting lists that still hold more than one component, with their size."""
+    sizes = lists.groupBy("list").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+    return written(lists.join(sizes.where("x != y").drop("x", "y"), "list"), "posting-lists")
+
+
+def _pairs_between_components(lists: DataFrame, least_share: float) -> DataFrame:
+    """Open pairs of all posting lists, whatever their length.
+
+    A long list is split by the later coordinates, which takes unlike documents with
+    one common shingle apart. What is long even then is compared part by part.
+    """
+    columns = ("list", "id", "component", "n", "signature", "keys", "at", "next", "side")
+    lists = _mixed(lists.withColumn("side", F.col("id")).withColumn("next", F.lit(-1)))
+    long = F.col("size") > LONG_LIST
+    short = lists.where(~long).select(*columns)
+    if not lists.where(long).isEmpty():
+        split = _mixed(lists.where(long).drop("size", "next").select("*", F.posexplode("keys").alias("next", "key"))
+                       .where("next > at").withColumn("list", F.xxhash64("list", "key")).drop("key"))
+        parts = F.ceil(F.col("size") / LONG_LIST)
+        own, other = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+        by_parts = (split.where(long).withColumn("own", own).withColumn("other", other)
+                    .withColumn("list", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")))
+                    .withColumn("side", F.when(F.col("own") == F.col("other"), F.col("id")).otherwise(F.col("own"))))
+        # Two parts meet in a list: their own rows were compared where a part meets itself.
+        short = short.unionByName(split.where(~long).select(*columns)).unionByName(by_parts.select(*columns))
+    return (short.repartition(partitions(lists.sparkSession), "list").sortWithinPartitions("list", "id")
+            .mapInArrow(_open_pairs(least_share), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -203,20 +232,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                            F.any_value("keys").alias("keys")), "shingle-classes")
     posted = classes.select("id", F.col("n_shingles").alias("n"), "signature", "keys", F.posexplode("keys").alias("at", "list"))
 
-    first = posted.groupBy("list").agg(F.min(F.struct("id", "signature")).alias("first"), F.count("*").alias("size"))
+    first = posted.groupBy("list").agg(F.min(F.struct("id", "signature", "n")).alias("first"), F.count("*").alias("size"))
     stars = (posted.join(first.where("size > 1"), "list").where("id != first.id")
              .select(F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.signature").alias("sa"),
-                     F.col("signature").alias("sb")))
-    stars = written(stars.mapInArrow(_enough_matches, "a long, b long").distinct(), "star-pairs")
+                     F.col("signature").alias("sb"), (F.col("first.n") + F.col("n")).alias("shingles")))
+    stars = written(stars.mapInArrow(_enough_matches(percent / 100), "a long, b long").distinct(), "star-pairs")
     links = _confirmed(stars, docs, shingle_words, percent)
     known = connected_components(links)
 
     labelled = (posted.join(known.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    pairs = None
-    for part in _split_lists(labelled, percent / 100):
-        pairs = part if pairs is None else pairs.unionByName(part)
-    pairs = written(pairs.distinct().join(stars, ["a", "b"], "left_anti"), "open-pairs")
+    pairs = _pairs_between_components(labelled, percent / 100)
+    pairs = written(pairs.join(stars, ["a", "b"], "left_anti"), "open-pairs")
     if not pairs.isEmpty():
         links = links.unionByName(_confirmed(pairs, docs, shingle_words, percent))
         known = connected_components(links)
