@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, packing, repeats
+from tripmart.llm import decontamination, packing, repeats, toxicity
 from tripmart.llm.near_duplicates import near_duplicate_groups
+from tripmart.llm.quality_model import quality_scores
+from tripmart.llm.quality_rules import judged
 from tripmart.sources.tables import read_table
 
 
@@ -38,3 +40,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies of each document, and which document of each group is kept."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of each document and whether the quality rules, weighed by their accuracy, keep it."""
+    return judged(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document by the convolutional classifier."""
+    scored = toxicity.toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "rejected")
+
+
+def quality_by_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document by the quadratic discriminant."""
+    scored = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
