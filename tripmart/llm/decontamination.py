@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.llm.storage import written
+from tripmart.llm.storage import whole_row, written
 
 # Words are runs of digits, letters and anything beyond ASCII; A-Z count as a-z.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -162,30 +163,31 @@ def _item_blocks(items: DataFrame, most: int) -> Iterator[list[tuple[int, list[b
 
 
 def matched_spans(docs: DataFrame, items: DataFrame, window: int = 13,
-                  words_per_pass: int = ITEM_WORDS_PER_PASS) -> DataFrame:
+                  words_per_pass: int = ITEM_WORDS_PER_PASS, with_row: bool = False) -> DataFrame:
     """Where runs of test-item words occur in training documents.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are
     ignored. Returns one row per document row: doc_id, n_words, spans (word
     positions, merged, in order) and items (sorted ids with an occurring window).
     Null or empty text has no words and no spans; repeated rows are judged alike;
-    items without words or id match nothing; without items nothing matches.
+    items without words or id match nothing; without items nothing matches. With
+    ``with_row`` the whole input row follows as the struct ``row``.
 
     The items go to the tasks in blocks of about ``words_per_pass`` words, with one
     pass over the documents for each, so a task's memory does not grow with the
     test set.
     """
-    held = docs.select("doc_id", "text", F.lit(None).cast("array<struct<start:long,end:long>>").alias("spans"),
+    held = docs.select("doc_id", "text", *[whole_row(docs)] * with_row, F.lit(None).cast("array<struct<start:long,end:long>>").alias("spans"),
                        F.lit(None).cast("array<long>").alias("items"))
     blocks = _item_blocks(items, words_per_pass)
     block = next(blocks)
     for following in blocks:
-        held = written(_one_pass(held, block, window, keep_text=True), "matched-spans")
+        held = written(_one_pass(held, block, window, ["text", *["row"] * with_row]), "matched-spans")
         block = following
-    return _one_pass(held, block, window, keep_text=False)
+    return _one_pass(held, block, window, ["row"] * with_row)
 
 
-def _one_pass(held: DataFrame, block: list[tuple[int, list[bytes]]], window: int, keep_text: bool) -> DataFrame:
+def _one_pass(held: DataFrame, block: list[tuple[int, list[bytes]]], window: int, keep: list[str]) -> DataFrame:
     """Adds the matches of one block of items to those that ``held`` has."""
     shared = held.sparkSession.sparkContext.broadcast(block)
 
@@ -202,14 +204,13 @@ def _one_pass(held: DataFrame, block: list[tuple[int, list[bytes]]], window: int
                 items.append(sorted(found.union(old_items.as_py() or ())))
             columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n_words": pa.array(counts, pa.int64()),
                        "spans": pa.array(spans, _SPANS), "items": pa.array(items, pa.list_(pa.int64()))}
-            if keep_text:
-                columns["text"] = batch.column("text")
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in keep})
 
-    return held.mapInArrow(scan, _FOUND + ", text string" * keep_text)
+    return held.mapInArrow(scan, StructType([*StructType.fromDDL(_FOUND), *[held.schema[c] for c in keep]]))
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_share: float = 0.05,
+                  with_row: bool = False) -> DataFrame:
     """:func:`matched_spans` with n_hit (words inside spans) and the verdict ``contaminated``.
 
     A document is contaminated if it has a hit word and hit words make up at least
@@ -217,7 +218,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_sha
     """
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     share = F.lit(round(1_000_000 * least_share)) * F.col("n_words") <= 1_000_000 * F.col("n_hit")
-    return (matched_spans(docs, items, window).withColumn("n_hit", hit)
+    return (matched_spans(docs, items, window, with_row=with_row).withColumn("n_hit", hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & share))
 
 

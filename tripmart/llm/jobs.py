@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import decontamination, packing, repeats, toxicity
+from tripmart.llm.html_text import extracted
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.quality_model import quality_scores
 from tripmart.llm.quality_rules import judged
+from tripmart.llm.url_filter import judged_urls
 from tripmart.sources.tables import read_table
 
 
@@ -60,3 +62,14 @@ def quality_by_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by the host rules or else by its host's standing in the link graph."""
+    return judged_urls(read_table(spark, data_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each page, without menus, adverts, forms and comments."""
+    texts = extracted(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -27,8 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripmart.llm.storage import partitions
+from tripmart.llm.storage import partitions, whole_row
 from tripmart.llm.textarrays import flat_bytes, mix, running_hash, slices
 
 ANCHOR = 16  # bytes hashed to choose where segments meet
@@ -140,7 +141,8 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {names.get(f.type, 'array<struct<start:long,end:long>>')}" for f in schema)
 
 
-def without_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: bool = False,
+                    with_row: bool = False) -> DataFrame:
     """Each document's bytes without those that a smaller doc_id already has.
 
     ``docs`` has doc_id and text; other columns are ignored. Returns one row per
@@ -148,12 +150,16 @@ def without_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     order) and kept (the other bytes, which may split a character). Null text is
     empty. Rows of one doc_id never remove each other; rows without id come before
     all others. Matches are judged on the input, not on what is left of it.
+
+    With ``whole_characters`` a character that a span cuts through is kept. With
+    ``with_row`` the input row without its text follows as the struct ``row``.
     """
     if min_length < ANCHOR + 1:
         raise ValueError(f"min_length must be above {ANCHOR}")
     width = partitions(docs.sparkSession)
     shards = 2 * width
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       *[whole_row(docs, "text")] * with_row)
     steps = [i / shards for i in range(1, shards)]
     bounds = docs.select(F.percentile_approx("doc_id", steps, 20 * shards).alias("b")).first().b or []
     edges = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast("array<long>")
@@ -223,8 +229,6 @@ def without_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
         return pa.table([pa.array(numbers, pa.int64()), none, none, pa.array(answers, pa.binary())], schema=_ANSWERS)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(table):
-            return _KEPT.empty_table()
         seen, unclear, suffixes = (_numbers(answers[c]) for c in ("seen", "unclear", "suffixes"))
         ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         data, offsets = flat_bytes(table["text"])
@@ -256,20 +260,31 @@ def without_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
         marks = np.flatnonzero(edge)
         marks = np.sort(np.r_[marks, cuts, cuts]) if len(cuts) else marks
         starts, ends = marks[0::2], marks[1::2]
+        if whole_characters and len(starts):
+            inner = np.append((data & 0xC0) == 0x80, False)  # bytes that continue a character
+            for _ in range(3):
+                starts, ends = starts + inner[starts], ends - inner[ends]
+            starts, ends = starts[starts < ends], ends[starts < ends]
+            change[:] = 0
+            change[starts] += 1
+            change[ends] -= 1
+            removed = np.cumsum(change[:-1], dtype=np.int32) > 0
         spans, kept = [], []
         for (a, b), i, j in zip(zip(offsets, offsets[1:], strict=False), np.searchsorted(starts, offsets),
                                 np.searchsorted(starts, offsets[1:]), strict=False):
             spans.append([{"start": s - a, "end": e - a} for s, e in zip(starts[i:j], ends[i:j], strict=True)])
             kept.append(data[a:b][~removed[a:b]].tobytes() if i < j else data[a:b].tobytes())
-        return pa.table([table["doc_id"], pa.array(np.diff(offsets)), pa.array(spans, _KEPT.field("removed").type),
-                         pa.array(kept, pa.binary())], schema=_KEPT)
+        result = pa.table([table["doc_id"], pa.array(np.diff(offsets)), pa.array(spans, _KEPT.field("removed").type),
+                           pa.array(kept, pa.binary())], schema=_KEPT)
+        return result.append_column("row", table["row"]) if with_row else result
 
     first = (blocks.groupBy("block").applyInArrow(post_segments, _ddl(_KEYS))
              .groupBy("shard").applyInArrow(match_segments, _ddl(_ANSWERS)))
     second = (blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(post_suffixes, _ddl(_TEXTS))
               .groupBy("shard").applyInArrow(match_suffixes, _ddl(_ANSWERS)))
     answers = reduce(DataFrame.unionByName, (first, second))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(cut, _ddl(_KEPT))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        cut, StructType([*StructType.fromDDL(_ddl(_KEPT)), *[docs.schema["row"]] * with_row]))
 
 
 def _later(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:

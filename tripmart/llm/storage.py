@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.session import new_work_dir
 
@@ -18,6 +19,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(df: DataFrame, *leave_out: str) -> Column:
+    """The input row as one struct column ``row``, which no result column can clash with."""
+    return F.struct(*[df[c] for c in df.columns if c not in leave_out]).alias("row")
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which a deployment sizes to its input."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tripmart.llm.storage import whole_row
 from tripmart.llm.textarrays import LOWER, byte_set, flat_bytes, mix, running_hash, slices, word_bounds
 
 BUCKETS = 1 << 14
@@ -152,12 +154,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.select("doc_id", "text", "lang").join(known, "doc_id")
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> tuple[ConvolutionalClassifier, dict[str, float]]:
+def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
     """The classifier and a threshold for each language, from at most about ``most`` labelled documents.
 
     Learned from texts and labels.toxic alone. A language's threshold is the one with
     the highest F1 on the last third of its sample, which the weights were not fitted
-    to; languages with few labels have 0.5.
+    to; languages with few labels have 0.5, and without any toxic label none is reached.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +183,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> tuple[Convolu
         best = _best_threshold(score, label, weight)
         model.weights["bias"] -= np.log(best / (1 - best))
         score = 1 / (1 + (1 / np.clip(score, 1e-9, 1) - 1) * best / (1 - best))
-    thresholds = {}
+    thresholds = {} if marks.any() else {None: 2.0}  # nothing is rejected without an example
     for lang in {r.lang for r in rows if r.lang}:
         own = np.array([rows[i].lang == lang for i in rest], bool)
         if label[own].sum() >= 10:
@@ -197,28 +199,32 @@ def _best_threshold(score: np.ndarray, label: np.ndarray, weight: np.ndarray) ->
     return float(np.median(grid[np.isclose(f1, f1.max())]))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, with_row: bool = False) -> DataFrame:
     """How likely each document is toxic, and whether its language's threshold rejects it.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id and toxic; other columns are
     ignored. Returns one row per document row: doc_id, score (0 to 1, from the whole
     text alone) and rejected. Null or empty text gets the score of no words. Without
     labels all scores are near one half and nothing is rejected. Repeated labels count
-    as toxic if one of them says so.
+    as toxic if one of them says so. With ``with_row`` the whole input row follows as
+    the struct ``row``.
     """
     model, thresholds = train(docs, labels, most)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    kept = ["doc_id", "lang", *["row"] * with_row]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, ids, first in token_ids(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(low, high - low) for c in ("doc_id", "lang")),
-                     pa.array(shared.value.scores(ids, first).astype(np.float64))], ["doc_id", "lang", "score"])
-
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, lang string, score double")
-    least = F.lit(0.5)
-    for lang, threshold in sorted(thresholds.items()):
-        least = F.when(F.col("lang") == lang, threshold).otherwise(least)
-    return scored.select("doc_id", "score", (F.col("score") >= least if thresholds else F.lit(False)).alias("rejected"))
+                    [pa.array(shared.value.scores(ids, first).astype(np.float64)),
+                     *(batch.column(c).slice(low, high - low) for c in kept)], ["score", *kept])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"),
+                        *[whole_row(docs)] * with_row)
+    scored = texts.mapInArrow(score, StructType([*StructType.fromDDL("score double"), *[texts.schema[c] for c in kept]]))
+    least = F.lit(thresholds.get(None, 0.5))
+    for lang, threshold in thresholds.items():
+        if lang:
+            least = F.when(F.col("lang") == lang, threshold).otherwise(least)
+    return scored.select("doc_id", "score", (F.col("score") >= least).alias("rejected"), *kept[2:])
