@@ -284,7 +284,7 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
               .groupBy("shard").applyInArrow(match_suffixes, _ddl(_ANSWERS)))
     answers = reduce(DataFrame.unionByName, (first, second))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        cut, StructType([*StructType.fromDDL(_ddl(_KEPT)), *[docs.schema["row"]] * with_row]))
+        cut, StructType([*StructType.fromDDL(_ddl(_KEPT)), *[f for f in docs.schema if f.name == "row"]]))
 
 
 def _later(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
