@@ -15,7 +15,10 @@ steps, both exact up to collisions of 64-bit hashes:
    segment, about one per 18 bytes. Equal text gives equal segments, so most of a
    repeated passage is found by whole segments.
 2. Where a passage begins or ends, segments differ but share that smallest hash.
-   Only their suffixes are sorted one by one, by their first ``min_length`` bytes.
+   Only their suffixes are sorted one by one.
+
+Only matches of ``min_length`` bytes count, so suffixes are sorted by a hash of so
+many bytes instead of the bytes: equal ones still meet, at 8 bytes each.
 """
 
 from __future__ import annotations
@@ -215,16 +218,13 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
             data = np.frombuffer(text, np.uint8)
             ends = np.cumsum(np.frombuffer(lengths, np.int64))
             at = _every(np.r_[0, ends[:-1]], ends - min_length + 1)
-            suffixes = np.lib.stride_tricks.sliding_window_view(data, min_length)[at]
-            array = np.unique(np.ascontiguousarray(suffixes).view(f"S{min_length}").ravel())
+            sums, powers = running_hash(data)
+            array = np.unique(mix((sums[at + min_length] - sums[at]) * powers[at]))
             seen = family.seen(array)
             family.add(array[~seen])
             if seen.any():
-                same = np.ascontiguousarray(array[seen]).view(np.uint8)
-                sums, powers = running_hash(same)
-                start = np.arange(0, len(same), min_length)
                 numbers.append(number)
-                answers.append(np.sort(mix((sums[start + min_length] - sums[start]) * powers[start])).tobytes())
+                answers.append(array[seen].tobytes())
         none = pa.nulls(len(numbers), pa.binary())
         return pa.table([pa.array(numbers, pa.int64()), none, none, pa.array(answers, pa.binary())], schema=_ANSWERS)
 
