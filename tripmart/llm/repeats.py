@@ -11,8 +11,8 @@ logarithmically many. Key ranges of the family live in different tasks.
 Sorting every suffix would cost many times the input, so the family works in two
 steps, both exact up to collisions of 64-bit hashes:
 
-1. Runs of neighbouring suffixes that share their smallest 16-byte hash form a
-   segment, about one per 18 bytes. Equal text gives equal segments, so most of a
+1. Runs of neighbouring suffixes that share their smallest anchor hash (of a third of
+   ``min_length`` bytes) form a segment, about one per 18 bytes for 50. Equal text gives equal segments, so most of a
    repeated passage is found by whole segments.
 2. Where a passage begins or ends, segments differ but share that smallest hash.
    Only their suffixes are sorted one by one.
@@ -35,7 +35,6 @@ from pyspark.sql.types import StructType
 from tripmart.llm.storage import partitions, whole_row
 from tripmart.llm.textarrays import flat_bytes, mix, running_hash, slices
 
-ANCHOR = 16  # bytes hashed to choose where segments meet
 _SLICE = 1 << 18  # bytes of text worked on at once
 
 
@@ -72,6 +71,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
     A segment is the run of suffixes [start, end). The upper half of its key is its
     smallest anchor hash, the lower half a hash of all its text.
     """
+    anchor = size // 3
     for low, high in slices(offsets, _SLICE):
         base = offsets[low]
         own, bounds = data[base:offsets[high]], offsets[low:high + 1] - base
@@ -79,8 +79,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
         if n <= 0:
             continue
         sums, powers = running_hash(own)
-        least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * powers[:len(sums) - ANCHOR])
-        width, span = size - ANCHOR + 1, 1
+        least = mix((sums[anchor:] - sums[:-anchor]) * powers[:len(sums) - anchor])
+        width, span = size - anchor + 1, 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
@@ -157,14 +157,14 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
     With ``whole_characters`` a character that a span cuts through is kept. With
     ``with_row`` the input row without its text follows as the struct ``row``.
     """
-    if min_length < ANCHOR + 1:
-        raise ValueError(f"min_length must be above {ANCHOR}")
-    width = partitions(docs.sparkSession)
-    shards = 2 * width
+    if min_length < 24:
+        raise ValueError("min_length must be 24 bytes at least: shorter strings repeat by chance")
+    shards = width = partitions(docs.sparkSession)
+    groups = 4 * width
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *[whole_row(docs, "text")] * with_row)
-    steps = [i / shards for i in range(1, shards)]
-    bounds = docs.select(F.percentile_approx("doc_id", steps, 20 * shards).alias("b")).first().b or []
+    steps = [i / groups for i in range(1, groups)]
+    bounds = docs.select(F.percentile_approx("doc_id", steps, 20 * groups).alias("b")).first().b or []
     edges = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast("array<long>")
     block = F.size(F.filter(edges, lambda b: b <= F.col("doc_id"))).cast("long")
     blocks = docs.withColumn("block", block).repartition(width, "block")

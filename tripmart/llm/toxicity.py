@@ -150,7 +150,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     for value, n in known.groupBy("label").count().collect():  # two classes
         share = F.when(F.col("label") == value, int(1_000_000 * min(1.0, most / 2 / n))).otherwise(share)
     known = (known.withColumn("share", share).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share"))
-             .select("doc_id", "label", (1_000_000 / F.col("share")).alias("weight")))
+             .select("doc_id", "label", (1_000_000 / F.greatest(F.col("share"), F.lit(1))).alias("weight")))
     return docs.select("doc_id", "text", "lang").join(known, "doc_id")
 
 
