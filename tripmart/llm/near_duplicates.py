@@ -187,14 +187,14 @@ def _mixed(lists: DataFrame) -> DataFrame:
     return written(lists.join(sizes.where("x != y").drop("x", "y"), "list"), "posting-lists")
 
 
-def _pairs_between_components(lists: DataFrame, least_share: float) -> DataFrame:
+def _pairs_between_components(lists: DataFrame, details: DataFrame, least_share: float) -> DataFrame:
     """Open pairs of all posting lists, whatever their length.
 
     A long list is split by the later coordinates, which takes unlike documents with
     one common shingle apart. What is long even then is compared part by part.
     """
     columns = ("list", "id", "component", "n", "signature", "keys", "at", "next", "side")
-    lists = _mixed(lists.withColumn("side", F.col("id")).withColumn("next", F.lit(-1)))
+    lists = _mixed(lists.withColumn("side", F.col("id")).withColumn("next", F.lit(-1))).join(details, "id")
     long = F.col("size") > LONG_LIST
     short = lists.where(~long).select(*columns)
     if not lists.where(long).isEmpty():
@@ -230,19 +230,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                       .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"),
                            F.any_value("keys").alias("keys")), "shingle-classes")
-    posted = classes.select("id", F.col("n_shingles").alias("n"), "signature", "keys", F.posexplode("keys").alias("at", "list"))
-
-    first = posted.groupBy("list").agg(F.min(F.struct("id", "signature", "n")).alias("first"), F.count("*").alias("size"))
-    stars = (posted.join(first.where("size > 1"), "list").where("id != first.id")
-             .select(F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.signature").alias("sa"),
-                     F.col("signature").alias("sb"), (F.col("first.n") + F.col("n")).alias("shingles")))
-    stars = written(stars.mapInArrow(_enough_matches(percent / 100), "a long, b long").distinct(), "star-pairs")
+    posted = classes.select("id", F.posexplode("keys").alias("at", "list"))
+    details = classes.select("id", F.col("n_shingles").alias("n"), "signature", "keys")
+
+    first = posted.groupBy("list").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
+    met = posted.join(first, "list").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    stars = (met.join(details.select(F.col("id").alias("a"), F.col("signature").alias("sa"), F.col("n").alias("na")), "a")
+             .join(details.select(F.col("id").alias("b"), F.col("signature").alias("sb"), F.col("n").alias("nb")), "b")
+             .select("a", "b", "sa", "sb", (F.col("na") + F.col("nb")).alias("shingles")))
+    stars = written(stars.mapInArrow(_enough_matches(percent / 100), "a long, b long"), "star-pairs")
     links = _confirmed(stars, docs, shingle_words, percent)
     known = connected_components(links)
 
     labelled = (posted.join(known.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    pairs = _pairs_between_components(labelled, percent / 100)
+    pairs = _pairs_between_components(labelled, details, percent / 100)
     pairs = written(pairs.join(stars, ["a", "b"], "left_anti"), "open-pairs")
     if not pairs.isEmpty():
         links = links.unionByName(_confirmed(pairs, docs, shingle_words, percent))

@@ -100,7 +100,8 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
         ends = np.append(starts[1:], n)
         starts, ends = starts[whole[starts]], ends[whole[starts]]
         text = mix((sums[ends + size - 1] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
-        keys = (least[starts] & np.uint64(0xFFFFFFFF00000000)) | (text >> np.uint64(32))
+        # Least values crowd near 0; scrambled, they spread evenly over the key ranges.
+        keys = (mix(least[starts] + np.uint64(1)) & np.uint64(0xFFFFFFFF00000000)) | (text >> np.uint64(32))
         yield low, high, base, starts, ends, keys, sums, powers
 
 
