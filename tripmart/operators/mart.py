@@ -14,7 +14,12 @@ CITY_LONGITUDE = -73.97
 
 def hour_key(ts: Column) -> Column:
     """Integer ``yyyyMMddHH`` of a wall-clock time."""
-    return F.date_format(ts, "yyyyMMddHH").cast("int")
+    return (F.year(ts) * 1000000 + F.month(ts) * 10000 + F.dayofmonth(ts) * 100 + F.hour(ts)).cast("int")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a wall-clock time, without passing through the session's time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def fact_trip(clean: DataFrame, keep_source_file: bool = False) -> DataFrame:
@@ -48,7 +53,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
     """One row per pickup hour observed among clean trips."""
     hours = (
         clean.filter(F.col("lpep_pickup_datetime").isNotNull())
-        .select(F.date_trunc("hour", F.col("lpep_pickup_datetime")).alias("h"))
+        .select(hour_start(F.col("lpep_pickup_datetime")).alias("h"))
         .distinct()
     )
     h = F.col("h")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import advisories as A
 from tripmart.operators import mart as M
-from tripmart.sources.lineage import ADVISORY_SOURCE, batch_id_of, run_clock, with_lineage
+from tripmart.sources.lineage import ADVISORY_SOURCE, batch_id_of, instant, run_clock, with_lineage
 from tripmart.sources.tables import PAGES, read_table
 
 
@@ -57,7 +57,7 @@ def advisory_history(spark: SparkSession, data_dir: str, now: dt.datetime | None
     """The sighting history after folding every scrape date in ascending order."""
     now = run_clock(now)
     raw = advisory_snapshot_load(spark, data_dir, now).persist(StorageLevel.MEMORY_AND_DISK)
-    ingested = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    ingested = instant(now)
     return A.fold_history(raw, ADVISORY_SOURCE, ingested, batch_id_of(now))
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tripmart.operators import clean as C
 from tripmart.operators import joins as J
@@ -23,7 +23,7 @@ def _sort_key(df: DataFrame, c: str) -> Column:
     dtype = df.schema[c].dataType
     col = F.col(c)
     if isinstance(dtype, NumericType):
-        num, text = col.cast("double"), F.lit(None).cast("string")
+        num, text = col.cast("double") + F.lit(0.0), F.lit(None).cast("string")
     elif isinstance(dtype, StringType):
         num, text = F.lit(None).cast("double"), col
     else:
@@ -32,6 +32,12 @@ def _sort_key(df: DataFrame, c: str) -> Column:
     return F.struct(num.alias("n"), text.alias("s"))
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A value as text such that equal values have equal texts: -0.0 is 0.0."""
+    fraction = isinstance(df.schema[column].dataType, (DoubleType, FloatType))
+    return (F.col(column) + F.lit(0.0) if fraction else F.col(column)).cast("string")
+
+
 def value_counts(df: DataFrame, table: str) -> DataFrame:
     """(table, column, value as text, sort key, count) for every non-NULL value of every column.
 
@@ -39,7 +45,7 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
     before the shuffle, so the shuffle carries distinct values, not rows.
     """
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"),
                  _sort_key(df, c).alias("key"))
         for c in df.columns
     ])
@@ -117,7 +123,7 @@ def approx_distincts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     small = [c for c in df.columns if est[c] <= EXACT_BELOW]
     exact = {}
     if small:
-        cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in small])
+        cells = F.array(*[F.struct(F.lit(c).alias("c"), _as_text(df, c).alias("v")) for c in small])
         exact_df = (df.select(F.inline(cells)).filter(F.col("v").isNotNull()).distinct()
                     .groupBy("c").agg(F.count(F.lit(1)).alias("n")))
         exact = {r["c"]: r["n"] for r in exact_df.collect()}

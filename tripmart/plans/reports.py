@@ -142,7 +142,8 @@ def advisory_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = trip_window(spark, data_dir)
     trips = _trips_with_borough(spark, data_dir).withColumn("d", F.to_date("pickup_datetime"))
     in_span = trips.filter((F.col("d") >= F.lit(start)) & (F.col("d") < F.lit(end)))
-    bounds = J.fact_date_bounds(in_span)
+    fact = fact_trip_build(spark, data_dir)
+    bounds = J.fact_date_bounds(fact.filter((F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))))
     if bounds is None:
         return spark.createDataFrame([], "borough string, advisory_day boolean, days bigint, trips bigint, "
                                          "avg_daily_trips double, avg_duration_minutes double")
@@ -165,7 +166,9 @@ def advisory_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(True).alias("advisory_day"), F.col("_adv").cast("bigint").alias("days")),
         F.struct(F.lit(False).alias("advisory_day"), (F.lit(span_days) - F.col("_adv")).cast("bigint").alias("days")),
     ))).filter(F.col("days") > 0)
-    out = day_rows.join(sums, ["borough", "advisory_day"], "left")
+    sums = sums.withColumnsRenamed({"borough": "_borough", "advisory_day": "_day"})
+    same = F.col("borough").eqNullSafe(F.col("_borough")) & (F.col("advisory_day") == F.col("_day"))
+    out = day_rows.join(sums, same, "left")
     trips_n = F.coalesce(F.col("trips"), F.lit(0)).cast("bigint")
     return out.select(
         "borough", "advisory_day", "days", trips_n.alias("trips"),

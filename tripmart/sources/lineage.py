@@ -28,14 +28,18 @@ def run_clock(now: dt.datetime | None = None) -> dt.datetime:
     return now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def instant(now: dt.datetime) -> Column:
+    """The run's clock (UTC) as a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.lit(int(now.replace(tzinfo=dt.timezone.utc).timestamp())))
+
+
 def with_lineage(df: DataFrame, source_system: str, now: dt.datetime | None = None,
                  batch_id: str | None = None) -> DataFrame:
     """Append ``source_system``, ``ingested_at`` and ``batch_id``."""
     now = run_clock(now)
-    ingested: Column = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
     return df.withColumns({
         "source_system": F.lit(source_system),
-        "ingested_at": ingested,
+        "ingested_at": instant(now),
         "batch_id": F.lit(batch_id or batch_id_of(now)),
     })
 

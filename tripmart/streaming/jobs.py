@@ -30,15 +30,16 @@ from tripmart.operators import clean as C
 from tripmart.operators import weather as W
 from tripmart.operators.joins import bounded
 from tripmart.operators.loads import insert_new
+from tripmart.operators.mart import hour_start
 from tripmart.sources.lineage import (
-    ADVISORY_SOURCE, TRIP_SOURCE, batch_id_of, run_clock, with_lineage,
+    ADVISORY_SOURCE, TRIP_SOURCE, batch_id_of, instant, run_clock, with_lineage,
 )
 from tripmart.sources.tables import (
     LINEAGE_COLUMNS, PAGES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, read_table,
 )
 
 
-def _list_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def complete_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(folder)
@@ -55,9 +56,12 @@ def _list_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest complete ``v=<n>`` version of a table folder, if any."""
-    versions = _list_versions(spark, folder, "v")
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete ``v=<n>`` version of a table folder, if any.
+
+    A job that writes version ``before`` passes it, so that a rerun never reads what it replaces.
+    """
+    versions = [v for v in complete_versions(spark, folder, "v") if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{folder}/v={versions[-1]}")
@@ -85,7 +89,7 @@ def ingest_trips(stream: DataFrame, target: str, checkpoint: str) -> StreamingQu
     """Keep one row per trip natural key in ``target``; restart-safe through ``checkpoint``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = [b for b in _list_versions(spark, target, "batch") if b != batch_id]
+        done = [b for b in complete_versions(spark, target, "batch") if b != batch_id]
         rows = batch.select(*TRIP_INPUT_COLUMNS).dropDuplicates(TRIP_NATURAL_KEY)
         if done:
             held = spark.read.parquet(*[f"{target}/batch={b}" for b in done]).select(*TRIP_NATURAL_KEY)
@@ -98,7 +102,7 @@ def ingest_trips(stream: DataFrame, target: str, checkpoint: str) -> StreamingQu
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    batches = _list_versions(spark, target, "batch")
+    batches = complete_versions(spark, target, "batch")
     if not batches:
         return spark.createDataFrame([], read_table_schema_of_trips(spark))
     return spark.read.parquet(*[f"{target}/batch={b}" for b in batches]).select(*TRIP_INPUT_COLUMNS, *LINEAGE_COLUMNS)
@@ -126,8 +130,8 @@ def hourly_borough_counts(stream: DataFrame, zones: DataFrame, start: dt.date, e
     kept = (stream.filter(~C.is_excluded(start, end))
             .filter(pickup.isNotNull() & dropoff.isNotNull() & secs.between(60, 86400)))
     z = zones.select(F.col("location_id").alias("_id"), F.col("borough").alias("pickup_borough"))
-    joined = kept.join(F.broadcast(z), kept["PULocationID"] == z["_id"], "inner")
-    counts = joined.groupBy("pickup_borough", F.date_trunc("hour", pickup).alias("hour_start")).agg(
+    joined = kept.join(z, kept["PULocationID"] == z["_id"], "inner")
+    counts = joined.groupBy("pickup_borough", hour_start(pickup).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(F.round("total_amount", 2)).alias("revenue_sum"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -156,7 +160,7 @@ def upsert_weather(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = W._upsert_rows(W.flatten_hourly(batch.dropDuplicates(["fetch_id"]), keep_position=True))
-        held = latest_version(spark, target)
+        held = latest_version(spark, target, before=batch_id)
         merged = fresh if held is None else held.unionByName(fresh)
         latest = W.latest_per_key(merged, W.READING_KEY, ["fetched_at", "fetch_id", "position"])
         latest.write.mode("overwrite").parquet(f"{target}/v={batch_id}")
@@ -185,15 +189,15 @@ def history_from_pages(stream: DataFrame, landing: str, raw_target: str, history
         now = run_clock()
         fresh = with_lineage(A.keyed_snapshot(A.page_entries(pages)).select(*A.RAW_COLUMNS),
                              ADVISORY_SOURCE, now)
-        done = [b for b in _list_versions(spark, raw_target, "batch") if b != batch_id]
+        done = [b for b in complete_versions(spark, raw_target, "batch") if b != batch_id]
         if done:
             held = spark.read.parquet(*[f"{raw_target}/batch={b}" for b in done]).select("advisory_sk")
             fresh = insert_new(held, fresh, ["advisory_sk"])
         fresh.write.mode("overwrite").parquet(f"{raw_target}/batch={batch_id}")
-        raw = spark.read.parquet(*[f"{raw_target}/batch={b}" for b in _list_versions(spark, raw_target, "batch")])
+        raw = spark.read.parquet(*[f"{raw_target}/batch={b}" for b in complete_versions(spark, raw_target, "batch")])
         if raw.isEmpty():
             return
-        ingested = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+        ingested = instant(now)
         A.fold_history(raw, ADVISORY_SOURCE, ingested, batch_id_of(now)).write.mode("overwrite").parquet(
             f"{history_target}/v={batch_id}")
 
