@@ -161,7 +161,7 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
     if min_length < 24:
         raise ValueError("min_length must be 24 bytes at least: shorter strings repeat by chance")
     shards = width = partitions(docs.sparkSession)
-    groups = 4 * width
+    groups = 2 * width
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *[whole_row(docs, "text")] * with_row)
     steps = [i / groups for i in range(1, groups)]
