@@ -189,6 +189,11 @@ def parse_yield(pages: DataFrame, blocks: DataFrame, entries: DataFrame) -> Data
     )
 
 
+def empty_pages(pages: DataFrame, yields: DataFrame) -> DataFrame:
+    """The whole rows of pages whose yield is ``empty``."""
+    return pages.join(yields.filter("empty"), "page_id", "left_semi")
+
+
 def closure_key() -> Column:
     """Content key of an advisory: section id, location, label ('~' when none) and text."""
     return content_key(F.col("section_id"), F.col("location_name"),
@@ -341,9 +346,8 @@ def churn(raw: DataFrame) -> DataFrame:
     feed_dates = (present.select("source_url", "scrape_date").distinct()
                   .withColumn("prev_date", F.lag("scrape_date").over(w))
                   .withColumn("next_date", F.lead("scrape_date").over(w)))
-    fd = F.broadcast(feed_dates)
     first_seen = present.groupBy("source_url", "k").agg(F.min("scrape_date").alias("first_date"))
-    p = present.join(fd, ["source_url", "scrape_date"]).join(first_seen, ["source_url", "k"])
+    p = present.join(feed_dates, ["source_url", "scrape_date"]).join(first_seen, ["source_url", "k"])
     prev = present.select("source_url", F.col("scrape_date").alias("prev_date"), "k", F.lit(True).alias("_was"))
     flagged = p.join(prev, ["source_url", "prev_date", "k"], "left")
     is_new = F.col("scrape_date") == F.col("first_date")
@@ -372,7 +376,7 @@ def lifespans(raw: DataFrame) -> DataFrame:
         F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"),
         F.count_distinct("scrape_date").alias("scrapes_seen"))
     feeds = present.select("closure_bk", "source_url").distinct()
-    feed_dates = F.broadcast(present.select("source_url", F.col("scrape_date").alias("d")).distinct())
+    feed_dates = present.select("source_url", F.col("scrape_date").alias("d")).distinct()
     inside = (feeds.join(span, "closure_bk")
               .join(feed_dates, "source_url")
               .filter((F.col("d") > F.col("first_seen")) & (F.col("d") < F.col("last_seen")))

@@ -1,34 +1,19 @@
-"""Joins: bounded broadcasts, zone lookups and the advisory interval join.
+"""Joins: zone lookups and the advisory interval join.
 
-Broadcasts are only ever applied behind a row-count check (:func:`bounded`);
-beyond the bound the join stays a shuffle join and AQE may still convert or
-split it at run time.
+Small sides are stored first (:func:`tripmart.sources.sinks.stored`), so the planner
+knows their bytes and broadcasts them only below its threshold. Beyond it the join
+shuffles, and adaptive execution splits hot (borough, day) keys of the trips.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import trim_ws
-
-# Upper bound on rows shipped to every executor for a dimension-sized side.
-DIMENSION_ROWS = 2_000_000
-
-
-def bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as it is.
-
-    The side is persisted while it is counted, so the join reuses the rows the
-    check computed instead of deriving the dimension twice. Beyond the bound the
-    join stays a shuffle join (AQE may still split skewed partitions).
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    return F.broadcast(kept) if n <= max_rows else kept
+from tripmart.sources.sinks import stored
 
 
 def with_zone(fact: DataFrame, zones: DataFrame, id_col: str, prefix: str,
@@ -86,11 +71,11 @@ def interval_matches(trips: DataFrame, days: DataFrame) -> DataFrame:
     """Every (trip, advisory) pair with equal borough keys and the pickup inside the range.
 
     An equi-join on (borough, day) with a residual end-of-range test; the day
-    table is broadcast when bounded.
+    table is broadcast when it is small.
     """
     t = trips.withColumn("_bk", borough_key(F.col("borough"))).withColumn(
         "_day", F.to_date("pickup_datetime"))
-    d = bounded(days)
+    d = stored(days, "advisory-days")
     joined = t.join(d, (t["_bk"] == d["borough_key"]) & (t["_day"] == d["day"]), "inner")
     return joined.filter(~F.col("ends") | at_midnight(F.col("pickup_datetime"))).drop(
         "_bk", "_day", "borough_key", "day", "ends")
@@ -106,12 +91,10 @@ def latest_per_day(days: DataFrame) -> DataFrame:
     """
     both = days.withColumn("at_midnight", F.lit(True)).unionByName(
         days.filter(~F.col("ends")).withColumn("at_midnight", F.lit(False)))
-    w = Window.partitionBy("borough_key", "day", "at_midnight").orderBy(
-        F.col("effective_from").desc(), F.col("advisory_id").asc())
-    return (
-        both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
-        .select("borough_key", "day", "at_midnight", "advisory_id", "advisory_type", "effective_from")
-    )
+    latest_first = F.struct(-F.unix_date("effective_from"), F.col("advisory_id"))
+    winner = F.min_by(F.struct("advisory_id", "advisory_type", "effective_from"), latest_first)
+    return both.groupBy("borough_key", "day", "at_midnight").agg(winner.alias("_w")).select(
+        "borough_key", "day", "at_midnight", "_w.*")
 
 
 def with_latest_advisory(trips: DataFrame, winners: DataFrame) -> DataFrame:
@@ -121,6 +104,6 @@ def with_latest_advisory(trips: DataFrame, winners: DataFrame) -> DataFrame:
         "_day": F.to_date("pickup_datetime"),
         "_mid": at_midnight(F.col("pickup_datetime")),
     })
-    w = bounded(winners)
+    w = stored(winners, "latest-advisories")
     cond = (t["_bk"] == w["borough_key"]) & (t["_day"] == w["day"]) & (t["_mid"] == w["at_midnight"])
     return t.join(w, cond, "left").drop("_bk", "_day", "_mid", "borough_key", "day", "at_midnight")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import advisories as A
 from tripmart.operators import mart as M
 from tripmart.sources.lineage import ADVISORY_SOURCE, batch_id_of, instant, run_clock, with_lineage
+from tripmart.sources.sinks import stored
 from tripmart.sources.tables import PAGES, read_table
 
 
@@ -20,7 +20,8 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advisory entry of every landed page, with its place on the page."""
-    return A.page_entries(pages(spark, data_dir))
+    p = pages(spark, data_dir)
+    return A.page_entries(p, stored(A.page_blocks(p), "advisory-blocks"))
 
 
 def advisory_page_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,17 @@ def advisory_segment_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advisory_parse_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page yields; pages without entries are also put aside, whole, in a table of their own."""
     p = pages(spark, data_dir)
-    blocks = A.page_blocks(p)
-    return A.parse_yield(p, blocks, A.page_entries(p, blocks))
+    blocks = stored(A.page_blocks(p), "advisory-blocks")
+    found = stored(A.parse_yield(p, blocks, A.page_entries(p, blocks)), "advisory-yield")
+    stored(A.empty_pages(p, found), "advisory-quarantine")
+    return found
+
+
+def advisory_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages that yield no entries, kept whole for a look at what changed."""
+    return A.empty_pages(pages(spark, data_dir), advisory_parse_yield(spark, data_dir))
 
 
 def advisory_snapshot_load(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -53,12 +62,17 @@ def advisory_snapshot_load(spark: SparkSession, data_dir: str, now: dt.datetime
     return with_lineage(raw, ADVISORY_SOURCE, now)
 
 
+def snapshot_and_history(spark: SparkSession, data_dir: str,
+                         now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The raw advisory table, stored once, and the sighting history folded from it."""
+    now = run_clock(now)
+    raw = stored(advisory_snapshot_load(spark, data_dir, now), "advisory-snapshot")
+    return raw, A.fold_history(raw, ADVISORY_SOURCE, instant(now), batch_id_of(now))
+
+
 def advisory_history(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The sighting history after folding every scrape date in ascending order."""
-    now = run_clock(now)
-    raw = advisory_snapshot_load(spark, data_dir, now).persist(StorageLevel.MEMORY_AND_DISK)
-    ingested = instant(now)
-    return A.fold_history(raw, ADVISORY_SOURCE, ingested, batch_id_of(now))
+    return snapshot_and_history(spark, data_dir, now)[1]
 
 
 def dim_advisory_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +98,7 @@ def advisory_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advisory_idempotency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = advisory_snapshot_load(spark, data_dir)
-    h = advisory_history(spark, data_dir)
+    raw, h = snapshot_and_history(spark, data_dir)
     by_date = raw.groupBy("scrape_date").agg(
         F.count(F.lit(1)).alias("rows_held"), F.count_distinct("advisory_sk").alias("distinct_keys")
     ).select(F.lit("raw_by_scrape_date").alias("measure"),
@@ -100,8 +113,7 @@ def advisory_idempotency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisory_freshness(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """Days since the latest scrape (above 1 means lost scrapes) and the publisher's latest week."""
     today_col = F.lit(today) if today else F.current_date()
-    raw = advisory_snapshot_load(spark, data_dir)
-    h = advisory_history(spark, data_dir)
+    raw, h = snapshot_and_history(spark, data_dir)
     null_date = F.lit(None).cast("date")
     both = raw.select(F.col("scrape_date").alias("s"), null_date.alias("w")).unionByName(
         h.select(null_date.alias("s"), F.col("advisory_week_start").alias("w")))
@@ -121,8 +133,8 @@ def advisory_as_of(spark: SparkSession, data_dir: str, when: dt.date | None = No
 
 
 def advisory_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.churn(advisory_snapshot_load(spark, data_dir)).orderBy("source_url", "scrape_date")
+    return A.churn(snapshot_and_history(spark, data_dir)[0]).orderBy("source_url", "scrape_date")
 
 
 def advisory_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.lifespans(advisory_snapshot_load(spark, data_dir))
+    return A.lifespans(snapshot_and_history(spark, data_dir)[0])

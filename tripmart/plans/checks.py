@@ -19,6 +19,7 @@ from tripmart.plans import advisories as PA
 from tripmart.plans import trips as PT
 from tripmart.plans import weather as PW
 from tripmart.plans import zones as PZ
+from tripmart.sources.sinks import stored
 
 # Accepted code values of the trip records.
 VENDOR_IDS = [1, 2, 7]
@@ -64,15 +65,16 @@ def distance_fences(trips: DataFrame, rel_error: float = 1e-4) -> DataFrame:
     )
 
 
-def trip_rules(start: dt.date, end: dt.date, fences: tuple[float, float] | None) -> list[Rule]:
+def trip_rules(start: dt.date, end: dt.date, fences: tuple[float | None, float | None]) -> list[Rule]:
     c = F.col
     pickup, dropoff = c("lpep_pickup_datetime"), c("lpep_dropoff_datetime")
     dur, dist = c("trip_duration_min"), c("trip_distance")
+    low, high = (F.lit(f).cast("double") for f in fences)
 
     def not_in(col: Column, values: list[int]) -> Column:
         return ~col.isin(*values)
 
-    rules = [
+    return [
         Rule("lpep_pickup_datetime", "Completeness", pickup.isNull(), STRICT),
         Rule("lpep_dropoff_datetime", "Completeness", dropoff.isNull(), STRICT),
         Rule("PULocationID", "Completeness", c("PULocationID").isNull(), STRICT),
@@ -97,22 +99,18 @@ def trip_rules(start: dt.date, end: dt.date, fences: tuple[float, float] | None)
         Rule("total_amount", "Accuracy", ~(c("total_amount") >= 0), WARN),
         Rule("tip_amount", "Accuracy", ~(c("tip_amount") >= 0), WARN),
         Rule("trip_distance", "Accuracy", ~(dist <= 100), WARN),
+        Rule("trip_distance", "Accuracy", ~((dist >= low) & (dist <= high)), WARN),
     ]
-    if fences is not None:
-        lo, hi = fences
-        rules.append(Rule("trip_distance", "Accuracy", ~((dist >= F.lit(lo)) & (dist <= F.lit(hi))), WARN))
-    return rules
 
 
-def _fence_values(clean: DataFrame) -> tuple[float, float] | None:
+def _fence_values(clean: DataFrame) -> tuple[float | None, float | None]:
+    """Lower and upper fence; both None without any distance, which then no row fails."""
     row = distance_fences(clean).first()
-    if row is None or row["lower_fence"] is None:
-        return None
     return row["lower_fence"], row["upper_fence"]
 
 
 def trip_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """26 rules over the clean trips in one scan (uniqueness shares the one shuffle)."""
+    """26 rules over the clean trips; only the uniqueness rule shuffles, two hashes a row."""
     start, end = PT.trip_window(spark, data_dir)
     clean = PT.trip_clean(spark, data_dir)
     rules = trip_rules(start, end, _fence_values(clean))
@@ -243,8 +241,7 @@ def advisory_checks(raw: DataFrame, history: DataFrame, today: Column) -> DataFr
 
 
 def advisory_quality_checks(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
-    raw = PA.advisory_snapshot_load(spark, data_dir)
-    history = PA.advisory_history(spark, data_dir)
+    raw, history = PA.snapshot_and_history(spark, data_dir)
     return advisory_checks(raw, history, F.lit(today) if today else F.current_date())
 
 
@@ -318,10 +315,9 @@ def mart_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     date_keys = dims["date_hour_key"][0].select(F.col("date_hour_key").alias("_dk")).distinct()
     weather_keys = dims["dim_weather.date_hour_key"][0].select(F.col("date_hour_key").alias("_wk")).distinct()
     zone_keys = dims["dim_zone.location_id"][0].select(F.col("location_id").alias("_zk")).distinct()
-    from tripmart.operators.joins import bounded
-    f = (fact.join(bounded(date_keys), fact["pickup_date_hour_key"] == F.col("_dk"), "left")
-         .join(bounded(weather_keys), fact["pickup_date_hour_key"] == F.col("_wk"), "left"))
-    zk = bounded(zone_keys)
+    f = (fact.join(stored(date_keys, "date-keys"), fact["pickup_date_hour_key"] == F.col("_dk"), "left")
+         .join(stored(weather_keys, "weather-keys"), fact["pickup_date_hour_key"] == F.col("_wk"), "left"))
+    zk = stored(zone_keys, "zone-keys")
     f = (f.join(zk.withColumnRenamed("_zk", "_pz"), f["pu_location_id"] == F.col("_pz"), "left")
          .join(zk.withColumnRenamed("_zk", "_dz"), f["do_location_id"] == F.col("_dz"), "left"))
     fc = f.agg(F.count(F.lit(1)).alias("n"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tripmart.plans import advisories, checks, loads, reports, trips, weather, zones
+from tripmart.plans import advisories, checks, loads, profiling, reports, trips, weather, zones
 from tripmart.sources.sinks import Warehouse
 
 LAYERS = {
@@ -17,6 +17,7 @@ LAYERS = {
         "weather": weather.weather_load,
         "taxi_zones": zones.zone_load,
         "traffic_advisory": advisories.advisory_snapshot_load,
+        "traffic_advisory_quarantine": advisories.advisory_quarantine,
     },
     "clean": {
         "green_taxi": trips.trip_clean,
@@ -39,6 +40,7 @@ LAYERS = {
         "traffic_advisory": checks.advisory_quality_checks,
         "clean_layer_quality": checks.clean_quality_report,
         "mart_layer_quality": checks.mart_quality_checks,
+        "source_profile": profiling.source_profile,
     },
     "reports": {
         "borough_flows": reports.borough_flows,

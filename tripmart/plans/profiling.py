@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tripmart.operators import clean as C
-from tripmart.operators import joins as J
 from tripmart.operators import reports as R
 from tripmart.plans import reports as PR
 from tripmart.plans import trips as PT
 from tripmart.plans import weather as PW
 from tripmart.plans import zones as PZ
+from tripmart.sources.sinks import stored
 from tripmart.sources.tables import TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
 
 
@@ -39,7 +39,7 @@ def _as_text(df: DataFrame, column: str) -> Column:
 
 
 def value_counts(df: DataFrame, table: str) -> DataFrame:
-    """(table, column, value as text, sort key, count) for every non-NULL value of every column.
+    """(table, column, value as text, sort key, count) for every value of every column, NULL included.
 
     One scan unpivots all columns; the counts are combined inside each task
     before the shuffle, so the shuffle carries distinct values, not rows.
@@ -51,7 +51,6 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
     ])
     return (
         df.select(F.inline(cells))
-        .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value", "key")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .withColumn("table_name", F.lit(table))
@@ -65,26 +64,19 @@ def profile(tables: dict[str, DataFrame]) -> DataFrame:
         [(t, c, df.schema[c].dataType.simpleString(), i) for t, df in tables.items()
          for i, c in enumerate(df.columns)],
         "table_name string, column_name string, data_type string, ordinal int")
-    totals = reduce(lambda a, b: a.unionByName(b), [
-        df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("table_name", F.lit(t))
-        for t, df in tables.items()])
     counts = reduce(lambda a, b: a.unionByName(b), [value_counts(df, t) for t, df in tables.items()])
+    key = F.when(F.col("value").isNotNull(), F.col("key"))
+    most_first = F.when(F.col("value").isNotNull(), F.struct(-F.col("cnt"), F.col("key")))
     per_col = counts.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"),
-        F.sum("cnt").alias("non_null"),
-        F.min_by("value", "key").alias("min_value"),
-        F.max_by("value", "key").alias("max_value"),
-        F.max("cnt").alias("_top"),
+        F.sum("cnt").alias("total_rows"),
+        F.count("value").alias("distinct_count"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("cnt"))).alias("non_null"),
+        F.min_by("value", key).alias("min_value"),
+        F.max_by("value", key).alias("max_value"),
+        F.min_by("value", most_first).alias("most_common_value"),
     )
-    top = per_col.select("table_name", "column_name", "_top")
-    modes = (counts.join(J.bounded(top), ["table_name", "column_name"])
-             .filter(F.col("cnt") == F.col("_top"))
-             .groupBy("table_name", "column_name")
-             .agg(F.min_by("value", "key").alias("most_common_value")))
-    out = (types.join(totals, "table_name")
-           .join(per_col, ["table_name", "column_name"], "left")
-           .join(modes, ["table_name", "column_name"], "left"))
-    total = F.col("total_rows")
+    out = types.join(per_col, ["table_name", "column_name"], "left")
+    total = F.coalesce(F.col("total_rows"), F.lit(0))
     nulls = total - F.coalesce(F.col("non_null"), F.lit(0))
     distinct = F.coalesce(F.col("distinct_count"), F.lit(0))
 
@@ -108,27 +100,20 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-EXACT_BELOW = 1000
+def approx_distincts(df: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Approximate distinct counts of every column in one pass, by theta sketches.
 
-
-def approx_distincts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts (HyperLogLog++) of every column in one pass.
-
-    Columns whose estimate is small are recounted exactly over that one column,
-    which keeps low-cardinality codes exact at little cost.
+    A sketch keeps the 2^log2_entries smallest hashes: columns with fewer distinct
+    values are counted exactly, the standard error of others is 2^(-log2_entries / 2).
     """
-    est = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns]).first()
-    rows = est["_rows"]
-    small = [c for c in df.columns if est[c] <= EXACT_BELOW]
-    exact = {}
-    if small:
-        cells = F.array(*[F.struct(F.lit(c).alias("c"), _as_text(df, c).alias("v")) for c in small])
-        exact_df = (df.select(F.inline(cells)).filter(F.col("v").isNotNull()).distinct()
-                    .groupBy("c").agg(F.count(F.lit(1)).alias("n")))
-        exact = {r["c"]: r["n"] for r in exact_df.collect()}
-    data = [(c, int(exact.get(c, 0) if c in small else est[c]), int(rows)) for c in df.columns]
-    return df.sparkSession.createDataFrame(data, "column_name string, approx_distinct bigint, exact_rows bigint")
+    def distinct(c: str) -> Column:
+        value = F.when(F.col(c).isNotNull(), F.xxhash64(c))
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, log2_entries)), F.lit(0)).cast("bigint")
+
+    counted = df.agg(F.count(F.lit(1)).alias("_rows"), *[distinct(c).alias(c) for c in df.columns])
+    return counted.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"), F.col("_rows").alias("exact_rows"))
+        for c in df.columns])))
 
 
 def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +182,8 @@ def unresolved_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("pickup").alias("role"), F.col("pu_location_id").alias("location_id")),
         F.struct(F.lit("dropoff").alias("role"), F.col("do_location_id").alias("location_id")),
     ))).groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    known = J.bounded(PZ.dim_zone_build(spark, data_dir).select(
-        F.col("location_id").alias("_id")).distinct().withColumn("_known", F.lit(True)))
+    known = PZ.dim_zone_build(spark, data_dir).select(
+        F.col("location_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
     joined = roles.join(known, roles["location_id"] == known["_id"], "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("not_in_zones"))
               .when(F.col("location_id").isin(264, 265), F.lit("placeholder")))
@@ -209,8 +194,8 @@ def unresolved_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_weather_advisory_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and duration by pickup borough, weather condition and active advisory type."""
     trips = PR.trip_latest_advisory(spark, data_dir)
-    weather = J.bounded(PW.dim_weather_build(spark, data_dir).select(
-        "date_hour_key", "snowfall", "precipitation"))
+    weather = stored(PW.dim_weather_build(spark, data_dir).select(
+        "date_hour_key", "snowfall", "precipitation"), "weather-hours")
     joined = trips.join(weather, trips["pickup_date_hour_key"] == weather["date_hour_key"], "inner")
     return (joined.groupBy("borough",
                            R.weather_condition(F.col("snowfall"), F.col("precipitation")).alias("weather_condition"),

@@ -1,7 +1,7 @@
 """Business reports over the star schema.
 
-Dimensions are joined with a checked broadcast (:func:`tripmart.operators.joins.bounded`):
-zones and hours are dimension-sized, so the fact is never shuffled to reach them.
+Dimensions are stored before they meet the fact (:func:`tripmart.sources.sinks.stored`), so
+the planner knows their bytes: small ones are broadcast and the fact is not shuffled.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from tripmart.plans.advisories import dim_advisory_build
 from tripmart.plans.trips import dim_date_build, fact_trip_build, trip_window
 from tripmart.plans.weather import dim_weather_build
 from tripmart.plans.zones import dim_zone_build
+from tripmart.sources.sinks import stored
 
 
 def _zoned(spark: SparkSession, data_dir: str, dropoff: bool = False) -> DataFrame:
     fact = fact_trip_build(spark, data_dir)
-    zones = J.bounded(dim_zone_build(spark, data_dir))
+    zones = stored(dim_zone_build(spark, data_dir), "zones")
     out = J.with_zone(fact, zones, "pu_location_id", "pickup")
     if dropoff:
         out = J.with_zone(out, zones, "do_location_id", "dropoff")
@@ -40,14 +41,14 @@ def top10_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = fact_trip_build(spark, data_dir)
-    dates = J.bounded(dim_date_build(spark, data_dir).select(
-        "date_hour_key", F.col("pickup_hour").alias("dim_pickup_hour"), "is_weekend"))
+    dates = stored(dim_date_build(spark, data_dir).select(
+        "date_hour_key", F.col("pickup_hour").alias("dim_pickup_hour"), "is_weekend"), "date-hours")
     joined = fact.join(dates, fact["pickup_date_hour_key"] == dates["date_hour_key"], "inner")
     return R.temporal_patterns(joined)
 
 
 def _with_weather(spark: SparkSession, data_dir: str, fact: DataFrame) -> DataFrame:
-    weather = J.bounded(dim_weather_build(spark, data_dir))
+    weather = stored(dim_weather_build(spark, data_dir), "weather-hours")
     return fact.join(weather, fact["pickup_date_hour_key"] == weather["date_hour_key"], "inner")
 
 
@@ -151,7 +152,8 @@ def advisory_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     span_days = (hi - lo).days + 1
     adv = (J.advisory_days(dim_advisory_build(spark, data_dir), lo, hi)
            .select("borough_key", F.col("day").alias("d")).distinct())
-    adv_b = J.bounded(adv.withColumn("advisory_day", F.lit(True)))
+    adv = stored(adv, "advisory-days")
+    adv_b = adv.withColumn("advisory_day", F.lit(True))
     per_day = (in_span.withColumn("borough_key", J.borough_key(F.col("borough")))
                .join(adv_b, ["borough_key", "d"], "left")
                .withColumn("advisory_day", F.coalesce("advisory_day", F.lit(False))))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.operators import clean as C
 from tripmart.operators import mart as M
 from tripmart.operators import weather as W
-from tripmart.operators.joins import bounded
 from tripmart.sources.lineage import WEATHER_SOURCE, with_lineage
+from tripmart.sources.sinks import stored
 from tripmart.sources.tables import WEATHER, read_table
 
 LOAD_COLUMNS = [
@@ -69,8 +69,7 @@ def weather_hour_gaps(spark: SparkSession, data_dir: str, start: dt.date | None
         start, end = trip_window(spark, data_dir)
     hours = spark.range(1).select(F.explode(F.sequence(
         C.ntz(start), C.ntz(end) - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    dim = dim_weather_build(spark, data_dir)
-    dim = bounded(dim)
+    dim = stored(dim_weather_build(spark, data_dir), "weather-hours")
     joined = hours.join(dim, M.hour_key(F.col("hour_start")) == dim["date_hour_key"], "left")
     reason = (F.when(F.col("date_hour_key").isNull(), F.lit("missing"))
               .when(F.col("temperature_2m").isNull() | F.col("precipitation").isNull(), F.lit("null_value")))

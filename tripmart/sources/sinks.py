@@ -10,6 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.session import new_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared checkpoint storage and read back.
+
+    For results that one job uses several times or joins to a large table. They are
+    computed once, a lost executor costs only its own tasks, and the planner knows
+    their size in bytes: it broadcasts them up to ``spark.sql.autoBroadcastJoinThreshold``
+    and shuffles beyond.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class Warehouse:
     """Table locations under one root folder."""

@@ -28,12 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators import advisories as A
 from tripmart.operators import clean as C
 from tripmart.operators import weather as W
-from tripmart.operators.joins import bounded
 from tripmart.operators.loads import insert_new
 from tripmart.operators.mart import hour_start
 from tripmart.sources.lineage import (
     ADVISORY_SOURCE, TRIP_SOURCE, batch_id_of, instant, run_clock, with_lineage,
 )
+from tripmart.sources.sinks import stored
 from tripmart.sources.tables import (
     LINEAGE_COLUMNS, PAGES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, read_table,
 )
@@ -220,7 +220,7 @@ def trip_stream_hourly_borough(spark: SparkSession, data_dir: str, work: str | N
     from tripmart.session import new_work_dir
     work = work or new_work_dir(spark, "trip-hourly-stream")
     start, end = trip_window(spark, data_dir)
-    zones = bounded(dim_zone_build(spark, data_dir))
+    zones = stored(dim_zone_build(spark, data_dir), "zones")
     run_to_end(hourly_borough_counts(_stream(spark, data_dir, TRIPS), zones, start, end,
                                      f"{work}/table", f"{work}/checkpoint"))
     return read_hourly(spark, f"{work}/table")
