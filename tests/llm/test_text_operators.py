@@ -10,7 +10,7 @@ import pytest
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
-from tripmart.llm.near_duplicates import near_duplicate_groups
+from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
 from tripmart.llm.packing import ChunkEncoder, fillings, pack_documents, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, without_repeats
@@ -181,3 +181,11 @@ def test_votes_are_weighed_and_empty_tables_pass(documents):
     assert judged(documents([])).count() == 0
     assert without_repeats(documents([])).count() == 0
     assert near_duplicate_groups(documents([])).count() == 0
+
+
+def test_text_filter_loses_no_wanted_id(spark):
+    ids = spark.range(-3000, 3000).toDF("id")
+    wanted = ids.where("id % 7 = 0")
+    found = {r.id for r in _likely(ids, wanted).collect()}
+    assert {r.id for r in wanted.collect()} <= found
+    assert len(found) < 1000

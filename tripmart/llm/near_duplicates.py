@@ -29,6 +29,7 @@ POSTED = 10  # a pair at 0.8 shares none of so many coordinates with a chance of
 COORDINATES = 256  # compared per pair: the least hash in each 256th of the hash range, as one byte
 DEVIATIONS = 4.8  # a pair is confirmed unless its equal share is so far too low: a chance of 1 in a million
 LONG_LIST = 512  # posting lists above it are split by another coordinate
+FILTER_WORDS = 1 << 18  # of 64 bits each: the most rows of the filter that is broadcast
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, POSTED, dtype=np.uint64) * 2 + 1
 _SLICE = 1 << 18
 
@@ -152,6 +153,17 @@ def _open_pairs(least_share: float):
     return pairs
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with an id of ``wanted``, and by chance a few others.
+
+    A Bloom filter as a broadcast join: its size is bounded whatever the input, and it
+    spares the texts that nothing asks for a shuffle.
+    """
+    word, bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)), F.expr("pmod(hash(id), 64)")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, pmod(hash(id), 64))")).alias("bits"))
+    return texts.join(F.broadcast(marks), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +186,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    held = written(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"),
+    held = written(_likely(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"),
                    "shingle-sets")
     joined = (pairs.join(held.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
               .join(held.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
