@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
-from tripmart.llm.packing import ChunkEncoder, fillings, pack_documents, vocabulary
+from tripmart.llm.packing import TextEncoder, fillings, pack_documents, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, without_repeats
 
@@ -133,12 +134,14 @@ def test_encoding_word_by_word_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    plain, ours = Tokenizer.from_file(path), ChunkEncoder(vocabulary(path))
+    plain, ours = Tokenizer.from_file(path), TextEncoder(vocabulary(path))
     plain.encode_special_tokens = True
     rng = random.Random(5)
-    for _ in range(3000):
-        text = "".join(rng.choices("ab's é  \n\t\x1c\x85.1,Z中😀<|endoftext|>re", k=rng.randint(0, 16)))
-        assert np.frombuffer(ours.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choices("ab's é  \n\t\x1c\x85.1,Z中😀<|endoftext|>re", k=rng.randint(0, 16))) for _ in range(6000)]
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in ours.encode(pa.array(texts))] == expected
+    for text, ids in zip(texts[:500], expected, strict=False):
+        assert [i.tolist() for i in ours.encode(pa.array([None, text], pa.string()))] == [[], ids]
 
 
 def test_packing_places_every_piece_once(documents):

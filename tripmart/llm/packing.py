@@ -18,16 +18,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.storage import partitions, written
+from tripmart.llm.textarrays import flat_bytes, slices
 
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_CACHED_CHUNKS = 300_000
-_CUT = re.compile(r" (?=\S)")
+_SLICE = 1 << 24  # bytes of text encoded at once
 _SPACES = re.compile(r" (?:\s|\Z)")
 
 
@@ -46,30 +47,40 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(map(letters.__getitem__, t)): i for t, i in held["model"]["vocab"].items() if t not in special}
 
 
-class ChunkEncoder(dict):
-    """Token ids of text chunks as little-endian bytes, encoded on first use.
+class TextEncoder:
+    """Token ids of texts by a byte-level BPE vocabulary.
 
-    A token never reaches across a space that stands between two other characters,
-    so texts are encoded word by word and frequent words only once.
+    A token never reaches across a space that stands between two other characters. Texts
+    are cut there, and each distinct word of all texts given at once is encoded once.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
 
-        super().__init__()
-        self._encode = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self._encode(chunk), "<u4").tobytes()
-        if len(chunk) < 40:
-            if len(self) >= _CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        words = _CUT.split(text) if _SPACES.search(text) else text.split(" ")
-        return self[words[0]] + b"".join(map(self.__getitem__, [" " + w for w in words[1:]]))
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._opens = np.zeros(max(ranks.values()) + 1, bool)  # tokens that begin with a space
+        self._opens[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text).astype("<u4", copy=False)
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; null is empty."""
+        texts = [t or "" for t in column.to_pylist()]
+        # Encoded as they stand: first words, and whole texts with other than single spaces.
+        heads = [t if _SPACES.search(t) else t.partition(" ")[0] for t in texts]
+        tails = pa.array([t[len(h) + 1:] or None for t, h in zip(texts, heads, strict=True)], pa.string())
+        words = pc.split_pattern(tails, " ")
+        distinct = words.flatten().dictionary_encode()
+        ids = self._ids("".join([" " + w for w in distinct.dictionary.to_pylist()]))
+        starts = np.flatnonzero(self._opens[ids])
+        lengths = np.diff(np.append(starts, len(ids)))
+        code = distinct.indices.to_numpy()
+        ends = np.append(0, np.cumsum(lengths[code]))
+        ids = ids[np.repeat(starts[code] - ends[:-1], lengths[code]) + np.arange(ends[-1])]
+        cuts = ends[words.offsets.to_numpy()]
+        for head, low, high in zip(heads, cuts, cuts[1:], strict=False):
+            yield np.concatenate([self._ids(head), ids[low:high]])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -81,23 +92,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     is empty: one piece with only ``end_id``. Repeated rows each give their pieces.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
-    closing = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(ranks.value)
+        encoder = TextEncoder(ranks.value)
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         for batch in batches:
-            out: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(text.as_py() or "") + closing
-                n = len(ids) // 4
-                start, end = 0, n % capacity or capacity
-                for piece in range(-(-n // capacity)):
-                    out.append((doc, piece, start, end - start, crc32(ids[4 * start:4 * end])))
-                    start, end = end, end + capacity
-            columns = zip(*out, strict=True) if out else [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["doc_id", "piece", "start", "length", "ids_crc32"])
+            for low, high in slices(flat_bytes(batch.column(1))[1], _SLICE):
+                doc_ids, texts = (batch.column(c).slice(low, high - low) for c in (0, 1))
+                out: list[tuple] = []
+                for doc, ids in zip(doc_ids.to_pylist(), encoder.encode(texts), strict=True):
+                    ids = np.append(ids, np.uint32(end_id))
+                    n = len(ids)
+                    start, end = 0, n % capacity or capacity
+                    for piece in range(-(-n // capacity)):
+                        out.append((doc, piece, start, end - start, crc32(ids[start:end])))
+                        start, end = end, end + capacity
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
+                                                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECES)
 
