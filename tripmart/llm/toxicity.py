@@ -151,7 +151,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         share = F.when(F.col("label") == value, int(1_000_000 * min(1.0, most / 2 / n))).otherwise(share)
     known = (known.withColumn("share", share).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share"))
              .select("doc_id", "label", (1_000_000 / F.greatest(F.col("share"), F.lit(1))).alias("weight")))
-    return docs.select("doc_id", "text", "lang").join(known, "doc_id")
+    # About ``most`` ids whatever the input, so the texts need no shuffle.
+    return docs.select("doc_id", "text", "lang").join(F.broadcast(known), "doc_id")
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> tuple[ConvolutionalClassifier, dict[str | None, float]]:
