@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tripmart.llm.html_text import LABELLED, DecisionTree, extracted, main_text
-from tripmart.llm.licenses import licensed_files
+from tripmart.llm.licenses import _TEXTS, licensed_files
 from tripmart.llm.quality_model import quality_scores
 from tripmart.llm.toxicity import toxicity
 from tripmart.llm.url_filter import judged_urls
@@ -76,3 +76,22 @@ def test_licences_are_stated_or_inherited(spark):
     got = {r.path: (r.license, r.inherited_from) for r in licensed_files(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", None), "a/b/c/one.txt": ("GPL-3.0", "a/b/c"), "a/two.txt": ("MIT", "a"),
                    "a/b/three.txt": ("Apache-2.0", None), "d/four.txt": (None, None), "a/b/c/LICENSE.txt": ("GPL-3.0", None), None: (None, None)}
+
+
+def test_wrapped_headers_and_whole_licence_texts_are_found(spark):
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed "
+           "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    gpl = ("{} is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    commented = "\n".join(f" * {line}" for line in gpl.format("This program", 3).split("\n"))
+    files = [("s/mpl.c", "/* " + mpl + " */\nint main;"), ("s/gpl.c", f"/*\n * Copyright (C) 2020 A. Author\n *\n{commented}\n */\nint main;"),
+             ("s/named.py", "# " + gpl.format("Thingamajig", 2).replace("\n", "\n# ") + "\nimport os\n" + "x = call(os)\n" * 50),
+             ("s/amid.txt", "stone lake river " * 30 + "\n" + mpl + "\n" + "stone lake river " * 30),
+             ("p/prose.txt", "They asked about the licence of the program, and nobody had\nan answer to what the public may copy or modify."),
+             ("p/long.txt", "The licence of the work is a matter for the owner of the work, and of the users, if any, to the extent that it may be so. " * 40)]
+    expected = {"s/mpl.c": "MPL-2.0", "s/gpl.c": "GPL-3.0", "s/named.py": "GPL-2.0", "s/amid.txt": "MPL-2.0", "p/prose.txt": None, "p/long.txt": None}
+    for name, text in _TEXTS.items():
+        files += [(f"{name}/COPYING", text), (f"{name}/a/b.c", "int main;"), (f"{name}-text/c.txt", text.replace("the", "teh", 9)), (f"{name}-text/a/b.c", "")]
+        expected |= dict.fromkeys((f"{name}/COPYING", f"{name}/a/b.c", f"{name}-text/c.txt", f"{name}-text/a/b.c"), name)
+    table = spark.createDataFrame(files, "path string, text string")
+    assert {r.path: r.license for r in licensed_files(table, any_name=True).collect()} == expected
