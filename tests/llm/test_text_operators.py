@@ -14,7 +14,8 @@ from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
 from tripmart.llm.packing import TextEncoder, fillings, pack_documents, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
-from tripmart.llm.repeats import LevelledArrays, without_repeats
+from tripmart.llm.repeats import LevelledArrays, _segments, without_repeats
+from tripmart.llm.textarrays import mix, running_hash
 
 WORDS = [w + e for w in ("the", "or", "stone", "Ärger", "né", "lake", "7", "run") for e in ("", "s", "ing", "er")]
 
@@ -60,6 +61,20 @@ def test_repeated_passages_can_keep_characters_whole(documents):
     assert {r.row.lang for r in got} == {"en"}
 
 
+def test_segments_with_a_common_anchor_have_keys_of_their_own():
+    rng = np.random.default_rng(4)
+    strings = rng.integers(97, 123, 16 * 500_000).astype(np.uint8)
+    sums, powers = running_hash(strings)
+    at = int(np.argmin(mix((sums[16:] - sums[:-16]) * powers[:len(sums) - 16])))  # smallest in nearly every text that has it
+    texts = rng.integers(97, 123, (400_000, 50)).astype(np.uint8)
+    texts[:, 17:33] = strings[at:at + 16]
+    found = [(keys, anchors) for *_, keys, anchors, _, _ in _segments(texts.ravel(), np.arange(0, texts.size + 1, 50), 50)]
+    keys, anchors = map(np.concatenate, zip(*found, strict=True))
+    assert np.unique(anchors, return_counts=True)[1].max() > 390_000
+    assert len(np.unique(keys)) == len(keys) == 400_000
+    assert len(np.unique(keys >> np.uint64(32))) < 400_000  # half as many bits would not tell them apart
+
+
 def test_levels_stay_logarithmic_and_complete():
     family, rng, held = LevelledArrays(), np.random.default_rng(3), set()
     for _ in range(60):

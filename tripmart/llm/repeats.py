@@ -66,10 +66,10 @@ class LevelledArrays:
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tuple]:
-    """Slices of texts with their segments: (low text, high text, first byte, starts, ends, keys, sums, powers).
+    """Slices of texts with their segments: (low text, high text, first byte, starts, ends, keys, anchors, sums, powers).
 
-    A segment is the run of suffixes [start, end). The upper half of its key is its
-    smallest anchor hash, the lower half a hash of all its text.
+    A segment is the run of suffixes [start, end). Its key is a 64-bit hash of all its
+    text; its anchor comes from its smallest anchor hash and tells where it is compared.
     """
     anchor = size // 3
     for low, high in slices(offsets, _SLICE):
@@ -99,17 +99,22 @@ def _segments(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[tupl
         starts = np.flatnonzero(change)
         ends = np.append(starts[1:], n)
         starts, ends = starts[whole[starts]], ends[whole[starts]]
-        text = mix((sums[ends + size - 1] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
+        keys = mix((sums[ends + size - 1] - sums[starts]) * powers[starts] + (ends - starts).astype(np.uint64))
         # Least values crowd near 0; scrambled, they spread evenly over the key ranges.
-        keys = (mix(least[starts] + np.uint64(1)) & np.uint64(0xFFFFFFFF00000000)) | (text >> np.uint64(32))
-        yield low, high, base, starts, ends, keys, sums, powers
+        anchors = (mix(least[starts] + np.uint64(1)) >> np.uint64(32)).astype(np.uint32)
+        yield low, high, base, starts, ends, keys, anchors, sums, powers
 
 
-def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """(shards, cuts): sorted keys [cuts[i], cuts[i+1]) belong to shards[i], an even share of the key range."""
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(keys) else np.empty(0, np.int64)
-    return shard[cuts].astype(np.int64), np.append(cuts, len(keys))
+def _dealt(anchors: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, shards, cuts): entries order[cuts[i]:cuts[i+1]] belong to shards[i], an even share of the anchors' range.
+
+    Within a shard the entries keep their order.
+    """
+    shard = (anchors.astype(np.uint64) * np.uint64(shards)) >> np.uint64(32)
+    order = np.argsort(shard, kind="stable")
+    shard = shard[order]
+    cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]]) if len(shard) else np.empty(0, np.int64)
+    return order, shard[cuts].astype(np.int64), np.append(cuts, len(shard))
 
 
 def _numbers(column: pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
@@ -132,7 +137,7 @@ def _every(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
-_KEYS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary())])
+_KEYS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("anchors", pa.binary())])
 _ANSWERS = pa.schema([("block", pa.int64()), ("seen", pa.binary()), ("unclear", pa.binary()), ("suffixes", pa.binary())])
 _TEXTS = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("text", pa.binary())])
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
@@ -172,26 +177,28 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
 
     def post_segments(table: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(table["text"])
-        found = [keys for *_, keys, _, _ in _segments(data, offsets, min_length)]
-        keys = np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
-        shard, cuts = _dealt(keys, shards)
+        found = [(keys, anchors) for *_, keys, anchors, _, _ in _segments(data, offsets, min_length)]
+        keys, anchors = map(np.concatenate, zip(*found, strict=True)) if found else (np.empty(0, np.uint64), np.empty(0, np.uint32))
+        keys, first = np.unique(keys, return_index=True)
+        order, shard, cuts = _dealt(anchors[first], shards)
+        keys, anchors = keys[order], anchors[first][order]
         return pa.table([pa.array(shard), pa.array(np.full(len(shard), table["block"][0].as_py())),
-                         pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-                        schema=_KEYS)
+                         *[pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+                           for x in (keys, anchors)]], schema=_KEYS)
 
     def match_segments(table: pa.Table) -> pa.Table:
         family, new, answers = LevelledArrays(), [], []
-        rows = sorted(zip(table["block"].to_pylist(), table["keys"], strict=True), key=lambda r: r[0])
-        for number, value in rows:
-            keys = np.frombuffer(value.as_buffer(), np.uint64)
+        rows = sorted(zip(table["block"].to_pylist(), table["keys"], table["anchors"], strict=True), key=lambda r: r[0])
+        for number, *values in rows:
+            keys, anchors = (np.frombuffer(v.as_buffer(), t) for v, t in zip(values, (np.uint64, np.uint32), strict=True))
             seen = family.seen(keys)
             family.add(keys[~seen])
-            new.append((number, keys[~seen]))
+            new.append((number, keys[~seen], anchors[~seen]))
             answers.append(keys[seen].tobytes())
-        anchors = family.all() >> np.uint64(32)
+        anchors = np.sort(np.concatenate([a for *_, a in new]))
         shared = np.unique(anchors[1:][anchors[1:] == anchors[:-1]])
-        unclear = [keys[_member(keys >> np.uint64(32), shared)].tobytes() for _, keys in new]
-        return pa.table([pa.array([n for n, _ in new], pa.int64()), pa.array(answers, pa.binary()),
+        unclear = [keys[_member(anchors, shared)].tobytes() for _, keys, anchors in new]
+        return pa.table([pa.array([n for n, *_ in new], pa.int64()), pa.array(answers, pa.binary()),
                          pa.array(unclear, pa.binary()), pa.nulls(len(new), pa.binary())], schema=_ANSWERS)
 
     def post_suffixes(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -199,14 +206,16 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
         if not len(unclear) or not len(table):
             return _TEXTS.empty_table()
         data, offsets = flat_bytes(table["text"])
-        all_keys, texts = [], []
-        for _, _, base, starts, ends, keys, _, _ in _segments(data, offsets, min_length):
+        all_keys, all_anchors, texts = [], [], []
+        for _, _, base, starts, ends, keys, anchors, _, _ in _segments(data, offsets, min_length):
             first = np.unique(keys, return_index=True)[1]
             for i in first[_member(keys[first], unclear)]:
                 all_keys.append(keys[i])
+                all_anchors.append(anchors[i])
                 texts.append(data[base + starts[i]:base + ends[i] + min_length - 1].tobytes())
-        keys, first = np.unique(np.array(all_keys, np.uint64), return_index=True)
-        shard, cuts = _dealt(keys, shards)
+        first = np.unique(np.array(all_keys, np.uint64), return_index=True)[1]
+        order, shard, cuts = _dealt(np.array(all_anchors, np.uint32)[first], shards)
+        first = first[order]
         rows = [[texts[i] for i in first[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
         return pa.table([pa.array(shard), pa.array(np.full(len(shard), table["block"][0].as_py())),
                          pa.array([np.array(list(map(len, r)), np.int64).tobytes() for r in rows], pa.binary()),
@@ -234,7 +243,7 @@ def without_repeats(docs: DataFrame, min_length: int = 50, whole_characters: boo
         ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
         data, offsets = flat_bytes(table["text"])
         low, high, keys, owner, ranges = [], [], [], [], []
-        for first, last, base, starts, ends, own, sums, powers in _segments(data, offsets, min_length):
+        for _, _, base, starts, ends, own, _, sums, powers in _segments(data, offsets, min_length):
             doc = ids[np.searchsorted(offsets, base + starts, side="right") - 1]
             low.append(base + starts), high.append(base + ends), keys.append(own), owner.append(doc)
             parts = np.flatnonzero(_member(own, unclear))
