@@ -47,9 +47,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Without the documents of which a twentieth or more is benchmark text."""
+    """Without the documents of which a twentieth or more is benchmark text, and without such text in the others."""
     judged = contamination(docs, read_table(spark, data_dir, "benchmark"), with_row=True)
-    return judged.where(~F.col("contaminated")).select("row.*")
+    text = F.coalesce("cut", F.col("row.text"))
+    new = {"text": text, "n_chars": F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.char_length("cut").cast("long"))}
+    return judged.where(~F.col("contaminated")).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_contaminated
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
@@ -145,6 +146,17 @@ def test_contaminated_share_and_removal(spark, documents):
     assert without_spans("Ü one, two! three", [(1, 3)]) == "Ü ! three"
 
 
+def test_benchmark_passages_are_cut_from_documents_that_stay(spark, tmp_path):
+    item = " ".join(f"item{i}" for i in range(15))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    before, after = "lake stone " * 200, " river" * 200
+    rows = [(1, f"{before}{item},{after}"), (2, item + " end"), (3, "plain text"), (4, None)]
+    docs = spark.createDataFrame([(d, t, "en", len(t or "")) for d, t in rows], "doc_id long, text string, lang string, n_chars long")
+    got = {r.doc_id: r for r in drop_contaminated(spark, docs, str(tmp_path)).collect()}
+    assert {d: r.text for d, r in got.items()} == {1: f"{before},{after}", 3: "plain text", 4: None}
+    assert got[1].n_chars == len(got[1].text) and got[1].lang == "en"
+
+
 def test_encoding_word_by_word_equals_the_tokenizer():
     from tokenizers import Tokenizer
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.llm.storage import whole_row, written
 
@@ -171,7 +171,8 @@ def matched_spans(docs: DataFrame, items: DataFrame, window: int = 13,
     positions, merged, in order) and items (sorted ids with an occurring window).
     Null or empty text has no words and no spans; repeated rows are judged alike;
     items without words or id match nothing; without items nothing matches. With
-    ``with_row`` the whole input row follows as the struct ``row``.
+    ``with_row`` the whole input row follows as the struct ``row``, and ``cut``: its
+    text without the spans, or null if there are none.
 
     The items go to the tasks in blocks of about ``words_per_pass`` words, with one
     pass over the documents for each, so a task's memory does not grow with the
@@ -184,29 +185,34 @@ def matched_spans(docs: DataFrame, items: DataFrame, window: int = 13,
     for following in blocks:
         held = written(_one_pass(held, block, window, ["text", *["row"] * with_row]), "matched-spans")
         block = following
-    return _one_pass(held, block, window, ["row"] * with_row)
+    return _one_pass(held, block, window, ["row"] * with_row, with_cut=with_row)
 
 
-def _one_pass(held: DataFrame, block: list[tuple[int, list[bytes]]], window: int, keep: list[str]) -> DataFrame:
+def _one_pass(held: DataFrame, block: list[tuple[int, list[bytes]]], window: int, keep: list[str],
+              with_cut: bool = False) -> DataFrame:
     """Adds the matches of one block of items to those that ``held`` has."""
     shared = held.sparkSession.sparkContext.broadcast(block)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = PhraseAutomaton(shared.value, window)
         for batch in batches:
-            counts, spans, items = [], [], []
+            counts, spans, items, cut = [], [], [], []
             for text, old_spans, old_items in zip(*map(batch.column, ("text", "spans", "items")), strict=True):
                 words = words_of(text.as_py())
                 new, found = _find(automaton, words)
                 old = [(s["start"], s["end"]) for s in old_spans.as_py() or ()]
+                every = merged([*old, *new]) if old else new
                 counts.append(len(words))
-                spans.append([{"start": a, "end": b} for a, b in (merged([*old, *new]) if old else new)])
+                spans.append([{"start": a, "end": b} for a, b in every])
+                cut.append(without_spans(text.as_py(), every) if with_cut and every else None)
                 items.append(sorted(found.union(old_items.as_py() or ())))
             columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n_words": pa.array(counts, pa.int64()),
                        "spans": pa.array(spans, _SPANS), "items": pa.array(items, pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in keep})
+            columns |= {c: batch.column(c) for c in keep} | ({"cut": pa.array(cut, pa.string())} if with_cut else {})
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return held.mapInArrow(scan, StructType([*StructType.fromDDL(_FOUND), *[held.schema[c] for c in keep]]))
+    fields = [*StructType.fromDDL(_FOUND), *[held.schema[c] for c in keep], *[StructField("cut", StringType())] * with_cut]
+    return held.mapInArrow(scan, StructType(fields))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_share: float = 0.05,
