@@ -13,7 +13,7 @@ from corpus_pipeline import drop_contaminated
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
-from tripmart.llm.packing import TextEncoder, fillings, pack_documents, vocabulary
+from tripmart.llm.packing import TextEncoder, fillings, pack_documents, special_tokens, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, _segments, without_repeats
 from tripmart.llm.textarrays import mix, running_hash
@@ -161,13 +161,13 @@ def test_encoding_word_by_word_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    plain, ours = Tokenizer.from_file(path), TextEncoder(vocabulary(path))
-    plain.encode_special_tokens = True
+    plain, ours = Tokenizer.from_file(path), TextEncoder(vocabulary(path), special_tokens(path))
     rng = random.Random(5)
     texts = ["".join(rng.choices("ab's é  \n\t\x1c\x85.1,Z中😀<|endoftext|>re", k=rng.randint(0, 16))) for _ in range(6000)]
+    texts += ["<|endoftext|>", "one two<|endoftext|> three  <|endoftext|><|endoftext|>four", "a <|endoftext|"]
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     assert [ids.tolist() for ids in ours.encode(pa.array(texts))] == expected
-    for text, ids in zip(texts[:500], expected, strict=False):
+    for text, ids in zip(texts[:500] + texts[-3:], expected[:500] + expected[-3:], strict=True):
         assert [i.tolist() for i in ours.encode(pa.array([None, text], pa.string()))] == [[], ids]
 
 

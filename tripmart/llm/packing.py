@@ -29,7 +29,7 @@ from tripmart.llm.textarrays import flat_bytes, slices
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SLICE = 1 << 24  # bytes of text encoded at once
-_SPACES = re.compile(r" (?:\s|\Z)")
+_SPACES = r" (?:\s|\Z)"
 
 
 def vocabulary(path: str) -> dict[bytes, int]:
@@ -47,28 +47,36 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(map(letters.__getitem__, t)): i for t, i in held["model"]["vocab"].items() if t not in special}
 
 
+def special_tokens(path: str) -> dict[str, int]:
+    """The tokens of a tokenizer file that stand for themselves wherever a text holds them, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 class TextEncoder:
     """Token ids of texts by a byte-level BPE vocabulary.
 
     A token never reaches across a space that stands between two other characters. Texts
     are cut there, and each distinct word of all texts given at once is encoded once.
+    A special token in a text gets its own id.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         import tiktoken
 
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._unlike_words = re.compile("|".join([_SPACES, *map(re.escape, special)]))
         self._opens = np.zeros(max(ranks.values()) + 1, bool)  # tokens that begin with a space
         self._opens[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text).astype("<u4", copy=False)
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; null is empty."""
         texts = [t or "" for t in column.to_pylist()]
-        # Encoded as they stand: first words, and whole texts with other than single spaces.
-        heads = [t if _SPACES.search(t) else t.partition(" ")[0] for t in texts]
+        # Encoded as they stand: first words, and whole texts with special tokens or other than single spaces.
+        heads = [t if self._unlike_words.search(t) else t.partition(" ")[0] for t in texts]
         tails = pa.array([t[len(h) + 1:] or None for t, h in zip(texts, heads, strict=True)], pa.string())
         words = pc.split_pattern(tails, " ")
         distinct = words.flatten().dictionary_encode()
@@ -91,10 +99,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     ``capacity`` is cut; what does not fill a sequence is its first piece. Null text
     is empty: one piece with only ``end_id``. Repeated rows each give their pieces.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
+    tokens = docs.sparkSession.sparkContext.broadcast((vocabulary(tokenizer), special_tokens(tokenizer)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(ranks.value)
+        encoder = TextEncoder(*tokens.value)
         types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
         for batch in batches:
             for low, high in slices(flat_bytes(batch.column(1))[1], _SLICE):
