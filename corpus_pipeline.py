@@ -20,8 +20,8 @@ from tripmart.llm.storage import written
 from tripmart.llm.toxicity import toxicity
 from tripmart.sources.tables import read_table
 
-# Passages of 50 words and more are longer than this; shorter common phrases stay.
-PASSAGE_BYTES = 200
+# Any passage of over 50 words is as long as this, even if every word is one letter.
+PASSAGE_BYTES = 101
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

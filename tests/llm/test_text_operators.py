@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corpus_pipeline import drop_contaminated
+from corpus_pipeline import cut_repeated_passages, drop_contaminated
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
@@ -62,6 +62,12 @@ def test_repeated_passages_can_keep_characters_whole(documents):
     assert {r.row.lang for r in got} == {"en"}
 
 
+def test_repeated_passages_of_short_words_are_cut(spark, documents):
+    passage = " ".join(random.Random(9).choices("abcdefgh", k=51))
+    got = cut_repeated_passages(spark, documents([(1, passage), (2, f"Before {passage}. After")]), "").collect()
+    assert {r.doc_id: r.text for r in got} == {1: passage, 2: "Before . After"}
+
+
 def test_segments_with_a_common_anchor_have_keys_of_their_own():
     rng = np.random.default_rng(4)
     strings = rng.integers(97, 123, 16 * 500_000).astype(np.uint8)
