@@ -150,6 +150,7 @@ def test_contaminated_share_and_removal(spark, documents):
     got = {r.doc_id: r.contaminated for r in contamination(documents(rows), item).collect()}
     assert got == {1: True, 2: False, 3: False}
     assert without_spans("Ü one, two! three", [(1, 3)]) == "Ü ! three"
+    assert without_spans("A NEW McItem, One TWO. END", [(3, 5)]) == "A NEW McItem, . END"
 
 
 def test_benchmark_passages_are_cut_from_documents_that_stay(spark, tmp_path):

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripmart.llm.storage import whole_row, written
 
 # Words are runs of digits, letters and anything beyond ASCII; A-Z count as a-z.
-_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 _TO_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
