@@ -12,7 +12,10 @@ from tripmart.llm.html_text import extracted
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.quality_model import quality_scores
 from tripmart.llm.quality_rules import judged
+from tripmart.llm.token_alignment import aligned_tokens, link_counts
+from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.url_filter import judged_urls
+from tripmart.session import new_work_dir
 from tripmart.sources.tables import read_table
 
 
@@ -73,3 +76,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each page, without menus, adverts, forms and comments."""
     texts = extracted(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, as read back from the files written for training."""
+    folder = new_work_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-pair tokens of each document match its sentencepiece tokens, and how usual its links are in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    groups = aligned_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return link_counts(groups.withColumn("groups_sha256", digest).drop("groups"))
