@@ -15,6 +15,7 @@ from tripmart.llm.quality_rules import judged
 from tripmart.llm.token_alignment import aligned_tokens, link_counts
 from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.url_filter import judged_urls
+from tripmart.llm.whitening import whitened
 from tripmart.session import new_work_dir
 from tripmart.sources.tables import read_table
 
@@ -92,3 +93,8 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
                             os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return link_counts(groups.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading principal components of each embedding, with unit variance."""
+    return whitened(read_table(spark, data_dir, "embeddings"), components=8)
