@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import cut_repeated_passages, drop_contaminated
+from tripmart.llm import near_duplicates
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
@@ -93,8 +94,8 @@ def test_levels_stay_logarithmic_and_complete():
     assert len(family.levels) <= 12 and family.all().tolist() == sorted(held)
 
 
-def test_near_duplicates_equal_brute_force(documents):
-    rows = made_up_texts(80, seed=2)
+def grouped_by_brute_force(rows) -> dict[int, tuple[int, int]]:
+    """Per document: size of its set of four-word shingles, and the smallest id reachable over links."""
     sets = {}
     for doc, text in rows:
         words = (text or "").encode().lower().split()
@@ -102,11 +103,42 @@ def test_near_duplicates_equal_brute_force(documents):
     group = {doc: doc for doc in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and group[a] != group[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {d: new if g == old else g for d, g in group.items()}
+    return {d: (len(s), group[d]) for d, s in sets.items()}
+
+
+def test_near_duplicates_equal_brute_force(documents):
+    rows = made_up_texts(80, seed=2)
+    got = near_duplicate_groups(documents(rows), 4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == grouped_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 40])
+def test_many_near_copies_around_the_limit_travel_as_members(documents, monkeypatch, limit):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc in range(300):  # most pairs share a little less than 80 percent
+        words = base.copy()
+        for i in rng.sample(range(200), rng.randint(2, 8)):
+            words[i] = f"new{rng.random()}"
+        rows.append((doc, " ".join(words)))
+    seen, keep = Counter(), near_duplicates.written
+
+    def counted(df, purpose):
+        kept = keep(df, purpose)
+        seen[purpose] = max(seen[purpose], kept.count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", min(limit, 4096))
+    monkeypatch.setattr(near_duplicates, "MET_SHINGLES", limit * 200)
     got = near_duplicate_groups(documents(rows), 4).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(s), group[d]) for d, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == grouped_by_brute_force(rows)
+    assert seen["joining-links"] > 0
+    assert limit == 40 or max(seen.values()) <= 300 * near_duplicates.POSTED
 
 
 def test_components_follow_long_paths(spark):

@@ -6,8 +6,10 @@ pairs with enough equal coordinates are confirmed on the full shingle sets.
 
 Two rounds keep large groups cheap. First each posting list is compared with its
 smallest member only, which joins groups of copies without pairing them all. Then
-only pairs of different components are still open; lists with one component are
-skipped, and long lists are split by further coordinates.
+lists with one component are skipped. In the others, documents with a likely partner in
+another component are gathered in clusters, whose shingle sets are compared where they
+meet. No step makes a row for each pair: what travels are members, and each task returns
+only links that join something new.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -26,11 +28,13 @@ from tripmart.llm.textarrays import (
 )
 
 POSTED = 10  # a pair at 0.8 shares none of so many coordinates with a chance of 1 in 10 million
+SPLITTING = 10  # further coordinates, as good again, by which lists of many unlike documents are split
 COORDINATES = 256  # compared per pair: the least hash in each 256th of the hash range, as one byte
 DEVIATIONS = 4.8  # a pair is confirmed unless its equal share is so far too low: a chance of 1 in a million
-LONG_LIST = 512  # posting lists above it are split by another coordinate
+LONG_LIST = 4096  # posting lists above it are split, and so many members meet in a task
+MET_SHINGLES = 1 << 20  # of all sets that meet in a task, on either side
 FILTER_WORDS = 1 << 18  # of 64 bits each: the most rows of the filter that is broadcast
-_FACTORS = np.random.default_rng(5).integers(0, 2**63, POSTED, dtype=np.uint64) * 2 + 1
+_FACTORS = np.random.default_rng(5).integers(0, 2**63, POSTED + SPLITTING, dtype=np.uint64) * 2 + 1
 _SLICE = 1 << 18
 
 
@@ -59,7 +63,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 n = np.diff(cuts)
                 some = np.flatnonzero(n)
                 sums = np.zeros((2, high - low), np.uint64)
-                least = np.zeros((high - low, POSTED), np.uint64)
+                least = np.zeros((high - low, len(_FACTORS)), np.uint64)
                 signature = np.zeros((high - low, COORDINATES), np.uint8)  # 0: no shingle in that range
                 if len(some):
                     at = cuts[some]
@@ -70,7 +74,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     cell = np.repeat(np.arange(high - low), n) * COORDINATES + (hashes >> np.uint64(56)).astype(np.int64)
                     first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])  # hashes are sorted
                     signature.ravel()[cell[first]] = 1 + (mix(hashes[first]) % np.uint64(255)).astype(np.uint8)
-                keys = mix(least + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
+                keys = mix(least + np.arange(len(_FACTORS), dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), pa.array(n.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
@@ -108,49 +112,112 @@ def _enough_matches(share: float):
     return matching
 
 
-def _open_pairs(least_share: float):
-    """Pairs of different components within each list; rows come sorted by list."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            lists = table["list"].to_numpy()
-            whole = int(np.searchsorted(lists, lists[-1])) if len(lists) else 0
-            yield from compare(table.slice(0, whole))
-            left = table.slice(whole).combine_chunks().to_batches()
-            rest = left[0] if left else None
-        if rest is not None:
-            yield from compare(pa.Table.from_batches([rest]))
-
-    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not len(table):
-            return
-        lists, ids, part, n, side, at, then = (
-            table[c].to_numpy() for c in ("list", "id", "component", "n", "side", "at", "next"))
-        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, POSTED)
-        signature = _signature_rows(table["signature"])
-        cuts = np.flatnonzero(np.r_[True, lists[1:] != lists[:-1], True])
-        found = [np.empty((0, 2), np.int64)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            for i in range(a, b - 1):
-                fit = (part[i + 1:b] != part[i]) & (side[i + 1:b] != side[i])
-                fit &= np.minimum(n[i + 1:b], n[i]) >= least_share * np.maximum(n[i + 1:b], n[i])
-                others = np.flatnonzero(fit) + i + 1
-                if len(others):
-                    others = others[_alike(signature[others], signature[i], n[others] + n[i], least_share)]
-                if len(others):  # a pair counts in the list of the first coordinates it shares
-                    shared = keys[others] == keys[i]
-                    once = np.argmax(shared, axis=1) == at[i]
-                    if then[i] >= 0:
-                        shared[:, at[i]] = False
-                        once &= np.argmax(shared, axis=1) == then[i]
-                    others = others[once]
-                if len(others):
-                    found.append(np.stack([np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])], 1))
-        out = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
-
-    return pairs
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Tables with the bounds of the meetings in them; rows come sorted by meeting, and none is cut."""
+    def bounded(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+        keys = table["meeting"].to_numpy()
+        cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]).tolist()
+        return table, list(zip(cuts, cuts[1:], strict=False))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch]).combine_chunks()
+        keys = table["meeting"].to_numpy()
+        whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if whole:
+            yield bounded(table.slice(0, whole))
+        held = table.slice(whole).to_batches()
+    if held:
+        yield bounded(pa.Table.from_batches(held).combine_chunks())
+
+
+def _meetings(members: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
+    """``members`` dealt to meetings: any two of a group with different components meet in one.
+
+    ``members`` has id, component and the column ``group``. A meeting has a left and a right
+    side, each of about ``limit`` in weight. The group's main component is only on the right,
+    so it is sent once as long as what stands outside of it fits in one side.
+    """
+    sizes = (members.groupBy(group, "component").agg(F.sum(weight).alias("own")).groupBy(group)
+             .agg(F.sum("own").alias("total"), F.max("own").alias("most"), F.max_by("component", F.struct("own", "component")).alias("main")))
+    lefts, rights = F.ceil((F.col("total") - F.col("most")) / limit), F.ceil(F.col("total") / limit)
+    left, right = F.pmod(F.xxhash64("id"), lefts), F.pmod(F.xxhash64("id", F.lit(1)), rights)
+    outside = F.col("component") != F.col("main")
+
+    def place(x: Column, y: Column, on_left: Column, on_right: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"), on_left.alias("on_left"), on_right.alias("on_right"))
+
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0).cast("long")
+    as_left = F.transform(F.sequence(zero, rights - 1), lambda y: place(left, y, yes, y == right))
+    as_right = F.transform(F.sequence(zero, lefts - 1), lambda x: place(x, right, no, yes))
+    places = F.when(outside, F.concat(as_left, F.filter(as_right, lambda p: p["x"] != left))).otherwise(as_right)
+    return (members.join(sizes.where("most < total"), group).withColumn("place", F.explode(places))
+            .withColumn("meeting", F.xxhash64(group, "place.x", "place.y"))
+            .select("meeting", "id", "component", "place.on_left", "place.on_right"))
+
+
+def _likely_partners(share: float):
+    """Members with a partner in another component that may be similar enough, and the cluster such partners form."""
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, meetings in _whole_groups(batches):
+            ids, part, n, on_left, on_right = (table[c].to_numpy() for c in ("id", "component", "n", "on_left", "on_right"))
+            signature = _signature_rows(table["signature"])
+            cluster, found = part.copy(), np.zeros(len(ids), bool)
+            for a, b in meetings:
+                right, own = np.flatnonzero(on_right[a:b]) + a, cluster[a:b]
+                for i in np.flatnonzero(on_left[a:b]) + a:
+                    sized = np.minimum(n[right], n[i]) >= share * np.maximum(n[right], n[i])
+                    others = right[sized & (part[right] != part[i])]
+                    others = others[_alike(signature[others], signature[i], n[others] + n[i], share)]
+                    if len(others):
+                        found[others] = found[i] = True
+                        joined = np.unique(np.append(cluster[others], cluster[i]))
+                        if len(joined) > 1:
+                            own[np.isin(own, joined)] = joined[0]
+            yield pa.RecordBatch.from_arrays([pa.array(v[found]) for v in (ids, part, cluster)], ["id", "component", "cluster"])
+
+    return partners
+
+
+def _links_that_join(percent: int):
+    """Links between components, confirmed on full shingle sets: in each meeting only those that join something new."""
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, meetings in _whole_groups(batches):
+            ids, part, on_left, on_right = (table[c].to_numpy() for c in ("id", "component", "on_left", "on_right"))
+            found: list[tuple[int, int]] = []
+            for a, b in meetings:
+                sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"][a:b]]
+                n = np.fromiter(map(len, sets), np.int64)
+                left, right = np.flatnonzero(on_left[a:b]), np.flatnonzero(on_right[a:b])
+                shared, joined = _shared(sets, n, left, right), part[a:b].copy()
+                for i, own in zip(left, shared, strict=True):
+                    similar = 100 * own >= percent * (n[i] + n[right] - own)
+                    new, first = np.unique(joined[right[similar]], return_index=True)
+                    for label, at in zip(new, first, strict=True):
+                        if label != joined[i]:
+                            found.append((ids[a + i], ids[a + right[similar][at]]))
+                            joined[joined == label] = joined[i]
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return links
+
+
+def _shared(sets: list[np.ndarray], n: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each of ``right``: a product of membership matrices."""
+    _, element, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), n)
+    several = held[element] > 1  # an element of one set alone is shared with none
+    order = np.argsort(element[several], kind="stable")
+    element, owner = element[several][order], owner[several][order]
+    column = np.cumsum(np.r_[False, element[1:] != element[:-1]]) if len(element) else element
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        low, high = np.searchsorted(column, (start, start + 2048))
+        member = np.zeros((len(sets), column[high - 1] - start + 1), np.float32)
+        member[owner[low:high], column[low:high] - start] = 1
+        shared += member[left] @ member[right].T
+    return shared
 
 
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -164,8 +231,8 @@ def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(marks), (word == F.col("word")) & (F.getbit("bits", bit) == 1), "left_semi")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _wanted_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, shingles): the full shingle sets of the documents in ``ids``, stored."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, hashes, cuts in _shingle_sets(batch.column(1), shingle_words):
@@ -173,6 +240,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(rows, pa.binary())],
                                                  ["id", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    return written(_likely(texts, ids).join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"),
+                   "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -184,43 +258,41 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 keep.append(100 * shared >= percent * (total - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    held = written(_likely(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, shingles binary"),
-                   "shingle-sets")
+    held = _wanted_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, shingle_words)
     joined = (pairs.join(held.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
               .join(held.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"))
     return written(joined.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"), "confirmed-links")
 
 
+def _in_meetings(members: DataFrame) -> DataFrame:
+    return members.repartition(partitions(members.sparkSession), "meeting").sortWithinPartitions("meeting")
+
+
 def _mixed(lists: DataFrame) -> DataFrame:
     """Posting lists that still hold more than one component, with their size."""
     sizes = lists.groupBy("list").agg(F.count("*").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
     return written(lists.join(sizes.where("x != y").drop("x", "y"), "list"), "posting-lists")
 
 
-def _pairs_between_components(lists: DataFrame, details: DataFrame, least_share: float) -> DataFrame:
-    """Open pairs of all posting lists, whatever their length.
+def _clusters_between_components(lists: DataFrame, details: DataFrame, least_share: float) -> DataFrame:
+    """(id, component, cluster) of documents that may have a link to another component of their posting lists.
 
-    A long list is split by the later coordinates, which takes unlike documents with
-    one common shingle apart. What is long even then is compared part by part.
+    ``lists`` has list, id and component. Two documents with a possible link share a cluster.
+    A list of very many members is split by further coordinates first, which takes unlike
+    documents with one common shingle apart; alike ones are as unlikely to share none of
+    those as to share no list at all.
     """
-    columns = ("list", "id", "component", "n", "signature", "keys", "at", "next", "side")
-    lists = _mixed(lists.withColumn("side", F.col("id")).withColumn("next", F.lit(-1))).join(details, "id")
-    long = F.col("size") > LONG_LIST
-    short = lists.where(~long).select(*columns)
+    lists, long = _mixed(lists), F.col("size") > LONG_LIST
+    members = lists.where(~long).select("list", "id", "component")
     if not lists.where(long).isEmpty():
-        split = _mixed(lists.where(long).drop("size", "next").select("*", F.posexplode("keys").alias("next", "key"))
-                       .where("next > at").withColumn("list", F.xxhash64("list", "key")).drop("key"))
-        parts = F.ceil(F.col("size") / LONG_LIST)
-        own, other = F.pmod(F.xxhash64("id"), parts), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-        by_parts = (split.where(long).withColumn("own", own).withColumn("other", other)
-                    .withColumn("list", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")))
-                    .withColumn("side", F.when(F.col("own") == F.col("other"), F.col("id")).otherwise(F.col("own"))))
-        # Two parts meet in a list: their own rows were compared where a part meets itself.
-        short = short.unionByName(split.where(~long).select(*columns)).unionByName(by_parts.select(*columns))
-    return (short.repartition(partitions(lists.sparkSession), "list").sortWithinPartitions("list", "id")
-            .mapInArrow(_open_pairs(least_share), "a long, b long"))
+        further = details.select("id", F.posexplode(F.slice("keys", POSTED + 1, SPLITTING)).alias("next", "key"))
+        split = _mixed(lists.where(long).drop("size").join(further, "id").withColumn("list", F.xxhash64("list", "next", "key")))
+        members = members.unionByName(split.select("list", "id", "component"))
+    met = _meetings(members, "list", F.lit(1), LONG_LIST).join(details.select("id", "n", "signature"), "id")
+    found = written(_in_meetings(met).mapInArrow(_likely_partners(least_share), "id long, component long, cluster long").distinct(), "likely-partners")
+    whole = connected_components(found.select(F.col("component").alias("a"), F.col("cluster").alias("b")))
+    return (found.select("id", "component").distinct()
+            .join(whole.select(F.col("node").alias("component"), F.col("component").alias("cluster")), "component"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -242,7 +314,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
                       .agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"),
                            F.any_value("keys").alias("keys")), "shingle-classes")
-    posted = classes.select("id", F.posexplode("keys").alias("at", "list"))
+    posted = classes.select("id", F.explode(F.slice("keys", 1, POSTED)).alias("list"))
     details = classes.select("id", F.col("n_shingles").alias("n"), "signature", "keys")
 
     first = posted.groupBy("list").agg(F.min("id").alias("a"), F.count("*").alias("size")).where("size > 1")
@@ -256,10 +328,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     labelled = (posted.join(known.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-    pairs = _pairs_between_components(labelled, details, percent / 100)
-    pairs = written(pairs.join(stars, ["a", "b"], "left_anti"), "open-pairs")
-    if not pairs.isEmpty():
-        links = links.unionByName(_confirmed(pairs, docs, shingle_words, percent))
+    members = written(_clusters_between_components(labelled, details, percent / 100), "clusters")
+    if not members.isEmpty():
+        held = _wanted_sets(members.select("id"), docs, shingle_words)
+        sized = members.join(details.select("id", "n"), "id")
+        met = _in_meetings(_meetings(sized, "cluster", F.col("n"), MET_SHINGLES).join(held, "id"))
+        links = links.unionByName(written(met.mapInArrow(_links_that_join(percent), "a long, b long"), "joining-links"))
         known = connected_components(links)
 
     groups = (classes.select(*same_set, "id").join(known.withColumnRenamed("node", "id"), "id", "left")
