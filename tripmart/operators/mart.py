@@ -22,10 +22,10 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def fact_trip(clean: DataFrame, keep_source_file: bool = False) -> DataFrame:
+def fact_trip(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean trips with both times and a duration of 1 to 1440 minutes (unrounded).
 
-    ``keep_source_file`` carries the monthly file through for layer reconciliation.
+    ``keep`` names further columns of ``clean`` to carry through, such as the monthly file.
     """
     secs = duration_seconds()
     pickup, dropoff = F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime")
@@ -44,9 +44,7 @@ def fact_trip(clean: DataFrame, keep_source_file: bool = False) -> DataFrame:
         F.col("fare_amount"),
         F.col("total_amount"),
     ]
-    if keep_source_file:
-        cols.append(F.col("source_file"))
-    return kept.select(*cols)
+    return kept.select(*cols, *keep)
 
 
 def dim_date(clean: DataFrame) -> DataFrame:

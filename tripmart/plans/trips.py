@@ -30,26 +30,26 @@ def raw_trips(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
     return with_lineage(landed_trips(spark, data_dir), TRIP_SOURCE, now)
 
 
-_WINDOWS: dict[tuple[str, float], tuple[dt.date, dt.date]] = {}
+_WINDOWS: dict[tuple, tuple[dt.date, dt.date]] = {}
 
 
 def trip_window(spark: SparkSession, data_dir: str) -> tuple[dt.date, dt.date]:
     """Valid pickup window from the loaded monthly files.
 
-    Remembered per landed table and its modification time, so the jobs of one
-    run derive it once.
+    Remembered per landed table as it stands, so the jobs of one run derive it once.
     """
-    key = (table_path(data_dir, TRIPS), _modified(spark, table_path(data_dir, TRIPS)))
+    key = (table_path(data_dir, TRIPS), *_state(spark, table_path(data_dir, TRIPS)))
     if key not in _WINDOWS:
         _WINDOWS[key] = C.valid_window(landed_trips(spark, data_dir))
     return _WINDOWS[key]
 
 
-def _modified(spark: SparkSession, path: str) -> float:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Time of the last change, bytes and files: not every store updates a folder's time with its files."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return float(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else -1.0
+    content = fs.getContentSummary(p)
+    return fs.getFileStatus(p).getModificationTime(), content.getLength(), content.getFileCount()
 
 
 def trip_clean(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:

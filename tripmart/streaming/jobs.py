@@ -6,7 +6,8 @@ replayed micro-batch harmless:
 
 * trip ingest writes each batch into its own ``batch=<id>`` folder with
   overwrite, after removing keys already held by earlier batches, so a batch
-  that is re-run after a failure replaces its own output and nothing else;
+  that is re-run after a failure replaces its own output and nothing else.
+  Batches are kept by pickup date, and only the dates of new rows are read;
 * the hourly borough counts keep their (bounded) groups in the state store and
   rewrite the whole small result table each batch;
 * the weather upsert and the advisory history are order-independent folds
@@ -35,10 +36,20 @@ from tripmart.sources.lineage import (
 )
 from tripmart.sources.sinks import stored
 from tripmart.sources.tables import (
-    LINEAGE_COLUMNS, PAGES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, read_table,
+    LINEAGE_COLUMNS, PAGES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, table_path,
 )
 
 
+PICKUP_DATE = "pickup_date"
+INGESTED_SCHEMA = ("VendorID int, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+                   "store_and_fwd_flag string, RatecodeID bigint, PULocationID int, DOLocationID int, "
+                   "passenger_count bigint, trip_distance double, fare_amount double, extra double, mta_tax double, "
+                   "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+                   "total_amount double, payment_type bigint, trip_type bigint, congestion_surcharge double, "
+                   "cbd_congestion_fee double, source_file string, source_system string, ingested_at timestamp, "
+                   "batch_id string")
+
+
 def complete_versions(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -67,13 +78,17 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return spark.read.parquet(f"{folder}/v={versions[-1]}")
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the landing folder, picking up the files of one table."""
-    schema = read_table(spark, data_dir, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+def table_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over one landed table, whether it is a single file or a folder of part files."""
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", file.getName()).parquet(data_dir)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -90,32 +105,32 @@ def ingest_trips(stream: DataFrame, target: str, checkpoint: str) -> StreamingQu
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = [b for b in complete_versions(spark, target, "batch") if b != batch_id]
-        rows = batch.select(*TRIP_INPUT_COLUMNS).dropDuplicates(TRIP_NATURAL_KEY)
+        day = F.to_date("lpep_pickup_datetime").alias(PICKUP_DATE)
+        rows = batch.select(*TRIP_INPUT_COLUMNS, day).dropDuplicates(TRIP_NATURAL_KEY)
         if done:
-            held = spark.read.parquet(*[f"{target}/batch={b}" for b in done]).select(*TRIP_NATURAL_KEY)
+            dates = [r[0] for r in batch.select(day).distinct().collect()]  # one per calendar day
+            touched = F.col(PICKUP_DATE).isin([d for d in dates if d]) | (F.col(PICKUP_DATE).isNull() & F.lit(None in dates))
+            held = _ingested(spark, target, done).filter(touched).select(*TRIP_NATURAL_KEY)
             rows = insert_new(held, rows, TRIP_NATURAL_KEY)
         now = run_clock()
         out = with_lineage(rows, TRIP_SOURCE, now, batch_id_of(now))
-        out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        out.hint("rebalance", PICKUP_DATE).write.mode("overwrite").partitionBy(PICKUP_DATE).parquet(f"{target}/batch={batch_id}")
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).start()
 
 
+def _ingested(spark: SparkSession, target: str, batches: list[int]) -> DataFrame:
+    """The named batches of the trip table; a filter on the pickup date reads only its folders."""
+    schema = f"{INGESTED_SCHEMA}, {PICKUP_DATE} date"
+    return spark.read.schema(schema).option("basePath", target).parquet(*[f"{target}/batch={b}" for b in batches])
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     batches = complete_versions(spark, target, "batch")
     if not batches:
-        return spark.createDataFrame([], read_table_schema_of_trips(spark))
-    return spark.read.parquet(*[f"{target}/batch={b}" for b in batches]).select(*TRIP_INPUT_COLUMNS, *LINEAGE_COLUMNS)
-
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return _ingested(spark, target, batches).select(*TRIP_INPUT_COLUMNS, *LINEAGE_COLUMNS)
 
-def read_table_schema_of_trips(spark: SparkSession) -> str:
-    return ("VendorID int, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
-            "store_and_fwd_flag string, RatecodeID bigint, PULocationID int, DOLocationID int, "
-            "passenger_count bigint, trip_distance double, fare_amount double, extra double, mta_tax double, "
-            "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
-            "total_amount double, payment_type bigint, trip_type bigint, congestion_surcharge double, "
-            "cbd_congestion_fee double, source_file string, source_system string, ingested_at timestamp, "
-            "batch_id string")
 
 
 def hourly_borough_counts(stream: DataFrame, zones: DataFrame, start: dt.date, end: dt.date,
@@ -210,7 +225,7 @@ def trip_stream_ingest(spark: SparkSession, data_dir: str, work: str | None = No
     """Stream the trip files into a one-row-per-key raw table and return it."""
     from tripmart.session import new_work_dir
     work = work or new_work_dir(spark, "trip-stream")
-    run_to_end(ingest_trips(_stream(spark, data_dir, TRIPS), f"{work}/table", f"{work}/checkpoint"))
+    run_to_end(ingest_trips(table_stream(spark, data_dir, TRIPS), f"{work}/table", f"{work}/checkpoint"))
     return read_ingested(spark, f"{work}/table")
 
 
@@ -221,7 +236,7 @@ def trip_stream_hourly_borough(spark: SparkSession, data_dir: str, work: str | N
     work = work or new_work_dir(spark, "trip-hourly-stream")
     start, end = trip_window(spark, data_dir)
     zones = stored(dim_zone_build(spark, data_dir), "zones")
-    run_to_end(hourly_borough_counts(_stream(spark, data_dir, TRIPS), zones, start, end,
+    run_to_end(hourly_borough_counts(table_stream(spark, data_dir, TRIPS), zones, start, end,
                                      f"{work}/table", f"{work}/checkpoint"))
     return read_hourly(spark, f"{work}/table")
 
@@ -229,14 +244,14 @@ def trip_stream_hourly_borough(spark: SparkSession, data_dir: str, work: str | N
 def weather_stream_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     from tripmart.session import new_work_dir
     work = work or new_work_dir(spark, "weather-stream")
-    run_to_end(upsert_weather(_stream(spark, data_dir, WEATHER), f"{work}/table", f"{work}/checkpoint"))
+    run_to_end(upsert_weather(table_stream(spark, data_dir, WEATHER), f"{work}/table", f"{work}/checkpoint"))
     return read_weather(spark, f"{work}/table")
 
 
 def advisory_page_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     from tripmart.session import new_work_dir
     work = work or new_work_dir(spark, "advisory-stream")
-    run_to_end(history_from_pages(_stream(spark, data_dir, PAGES), f"{work}/pages", f"{work}/raw",
+    run_to_end(history_from_pages(table_stream(spark, data_dir, PAGES), f"{work}/pages", f"{work}/raw",
                                   f"{work}/history", f"{work}/checkpoint"))
     return latest_version(spark, f"{work}/history").select(*A.HISTORY_COLUMNS)
 
