@@ -387,3 +387,76 @@ def lifespans(raw: DataFrame) -> DataFrame:
     return span.join(missed, "closure_bk", "left").select(
         "closure_bk", "first_seen", "last_seen", "scrapes_seen",
         F.coalesce("scrapes_missed", F.lit(0).cast("bigint")).alias("scrapes_missed"))
+
+
+def _feed_scrapes(present: DataFrame) -> DataFrame:
+    """The scrape dates of each feed with their number in order and the dates before and after."""
+    order = Window.partitionBy("source_url").orderBy("scrape_date")
+    return present.select("source_url", "scrape_date").distinct().select(
+        "source_url", "scrape_date", F.row_number().over(order).alias("nth"),
+        F.lag("scrape_date").over(order).alias("previous"), F.lead("scrape_date").over(order).alias("following"))
+
+
+def validity_periods(raw: DataFrame) -> DataFrame:
+    """One row per feed, advisory and unbroken run of the feed's scrapes that hold it.
+
+    A run is what stays when the number of the scrape and the number of the sighting rise
+    together, so an advisory that leaves and returns has two periods. A period ends at the
+    first scrape without the advisory; it is open while the feed's last scrape has it.
+    """
+    present = raw.groupBy("source_url", closure_key().alias("closure_bk"), "scrape_date").agg(
+        F.min(F.struct("location_name", "advisory_text")).alias("words"))
+    sightings = Window.partitionBy("source_url", "closure_bk").orderBy("scrape_date")
+    runs = present.join(_feed_scrapes(present), ["source_url", "scrape_date"]).withColumn(
+        "run", F.col("nth") - F.row_number().over(sightings))
+    periods = runs.groupBy("source_url", "closure_bk", "run").agg(
+        F.min("scrape_date").alias("valid_from"), F.max_by("following", "scrape_date").alias("valid_to"),
+        F.count(F.lit(1)).alias("scrapes"), F.min("words").alias("words"))
+    return periods.select("source_url", "closure_bk", "valid_from", "valid_to", "scrapes",
+                          F.col("valid_to").isNull().alias("is_current"), "words.location_name", "words.advisory_text")
+
+
+def valid_at(periods: DataFrame, when: dt.date) -> DataFrame:
+    """The periods that cover the date ``when``: what each feed held then."""
+    day = F.lit(when)
+    return periods.filter((F.col("valid_from") <= day) & (F.col("is_current") | (F.col("valid_to") > day)))
+
+
+def revisions(raw: DataFrame, least_similarity: float = 0.6) -> DataFrame:
+    """Advisories new on a page, each with the most similar one of the same place that left the page.
+
+    Similarity is the share of distinct words that both texts have. Two texts that reach it
+    share one of their first words in any fixed order, as many as may be missing from the
+    other and one more; so they are joined on those, not paired with all of their section.
+    """
+    place = ["section_id", "location_name", "detail_label"]
+    present = raw.select("source_url", "scrape_date", closure_key().alias("bk"), *place, "advisory_text").dropDuplicates(
+        ["source_url", "scrape_date", "bk"])
+    scrapes = _feed_scrapes(present)
+    first = present.groupBy("source_url", "bk").agg(F.min("scrape_date").alias("scrape_date"))
+    new = (present.join(first, ["source_url", "bk", "scrape_date"], "left_semi")
+           .join(scrapes.filter(F.col("previous").isNotNull()).select("source_url", "scrape_date"), ["source_url", "scrape_date"]))
+    following = (present.join(scrapes.filter(F.col("following").isNotNull()).select("source_url", "scrape_date", "following"),
+                              ["source_url", "scrape_date"]).drop("scrape_date").withColumnRenamed("following", "scrape_date"))
+    gone = following.join(present.select("source_url", "scrape_date", "bk"), ["source_url", "scrape_date", "bk"], "left_anti")
+
+    def worded(rows: DataFrame, side: str) -> DataFrame:
+        words = F.array_distinct(F.regexp_extract_all(F.lower("advisory_text"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)))
+        rarest = F.array_sort(F.transform(words, lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w"))))
+        telling = F.size("words") - F.ceil(F.size("words") * F.lit(least_similarity) - 1e-9) + 1
+        return (rows.withColumn("words", F.transform(rarest, lambda w: w["w"]))
+                .select("source_url", "scrape_date", F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in place]).alias("place"),
+                        F.struct("bk", "advisory_text", "words", *place).alias(side),
+                        F.explode(F.slice("words", F.lit(1), telling.cast("int"))).alias("word")))
+
+    pairs = worded(new, "new").join(worded(gone, "old"), ["source_url", "scrape_date", "place", "word"]).drop("word", "place").distinct()
+    same_place = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in place]
+    both = F.size(F.array_intersect("new.words", "old.words"))
+    either = F.size("new.words") + F.size("old.words") - both
+    likeliest = F.min_by(F.struct("similarity", "old"), F.struct(-F.col("similarity"), F.col("old.bk")))
+    return (pairs.filter(same_place[0] & same_place[1] & same_place[2]).withColumn("similarity", both / either)
+            .filter(F.col("similarity") >= least_similarity)
+            .groupBy("source_url", "scrape_date", F.col("new.bk").alias("new_closure_bk"))
+            .agg(F.first("new.advisory_text").alias("new_text"), likeliest.alias("best"))
+            .select("source_url", "scrape_date", "new_closure_bk", F.col("best.old.bk").alias("old_closure_bk"), "best.similarity",
+                    F.col("best.old.advisory_text").alias("old_text"), "new_text"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.loads import latest_per_key
 from tripmart.functions.text import trim_ws
+from tripmart.operators.clean import ntz
+from tripmart.operators.loads import latest_per_key
 from tripmart.sources.tables import WEATHER_MEASURES
 
+EARTH_RADIUS = 6_371_000  # metres
 READING_KEY = ["latitude", "longitude", "observation_time"]
 
 
@@ -102,3 +106,32 @@ def duplicate_hours(readings: DataFrame) -> DataFrame:
         )
         .filter(F.col("readings") > 1)
     )
+
+
+def complete_hours(held: DataFrame, start: dt.datetime, end: dt.datetime, latitude: float, longitude: float) -> DataFrame:
+    """One reading for every hour from ``start`` until before ``end``: of the reference point, or the next best.
+
+    ``held`` has one reading per point and time. An hour without a usable reading at the
+    reference point takes that of the nearest other point (distance in whole metres, then
+    the smaller latitude and longitude), else the reading that the last filled hour used.
+    ``filled_from`` is reference, neighbour, earlier or none. The choice is one aggregate per
+    hour; only the hours themselves, one row each, are put in order.
+    """
+    usable = F.col("temperature_2m").between(-90, 60) & (F.col("precipitation") >= 0)
+    here = (F.col("latitude") == latitude) & (F.col("longitude") == longitude)
+    lat, lon, lat0, lon0 = F.radians("latitude"), F.radians("longitude"), F.radians(F.lit(latitude)), F.radians(F.lit(longitude))
+    chord = F.pow(F.sin((lat - lat0) / 2), 2) + F.cos(lat) * F.cos(lat0) * F.pow(F.sin((lon - lon0) / 2), 2)
+    metres = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))))
+    reading = F.struct(*WEATHER_MEASURES, F.when(here, "reference").otherwise("neighbour").alias("filled_from"),
+                       F.col("latitude").alias("source_latitude"), F.col("longitude").alias("source_longitude"),
+                       F.col("observation_time").alias("source_time"))
+    best = held.filter(usable).groupBy("observation_time").agg(
+        F.min_by(reading, F.struct(~here, metres, "latitude", "longitude")).alias("own"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = held.sparkSession.range(1).select(F.explode(F.sequence(ntz(start), ntz(end) - hour, hour)).alias("hour_start"))
+    so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    filled = hours.join(best, hours["hour_start"] == best["observation_time"], "left").withColumn(
+        "used", F.last("own", ignorenulls=True).over(so_far))
+    source = (F.when(F.col("own").isNotNull(), F.col("own.filled_from")).when(F.col("used").isNotNull(), "earlier").otherwise("none"))
+    return filled.select("hour_start", *[F.col("used")[m].alias(m) for m in WEATHER_MEASURES], source.alias("filled_from"),
+                         "used.source_latitude", "used.source_longitude", "used.source_time")

@@ -138,3 +138,13 @@ def advisory_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisory_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.lifespans(snapshot_and_history(spark, data_dir)[0])
+
+
+def advisory_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A versioned advisory history: one row per unbroken period on a feed's page."""
+    return A.validity_periods(stored(advisory_snapshot_load(spark, data_dir), "advisory-snapshot"))
+
+
+def advisory_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisories whose text was edited, linked to their earlier wording."""
+    return A.revisions(stored(advisory_snapshot_load(spark, data_dir), "advisory-snapshot"))

@@ -50,6 +50,22 @@ def weather_upsert(spark: SparkSession, data_dir: str, high_water: bool = False)
     return W.upsert_high_water(rows) if high_water else W.upsert_latest(rows)
 
 
+def weather_upsert_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches merged in arrival order, each adding only readings later than everything already held."""
+    return weather_upsert(spark, data_dir, high_water=True)
+
+
+# The area around the city in which points may stand in for the reference point.
+LATITUDES, LONGITUDES = (40.4, 41.0), (-74.3, -73.6)
+
+
+def weather_complete_hours(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 3, 1),
+                           end: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Weather for every hour of the span, gaps of the city reference point filled, so that no trip loses its weather."""
+    near = weather_upsert(spark, data_dir).filter(F.col("latitude").between(*LATITUDES) & F.col("longitude").between(*LONGITUDES))
+    return W.complete_hours(near, start, end, M.CITY_LATITUDE, M.CITY_LONGITUDE)
+
+
 def dim_weather_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.dim_weather(weather_upsert(spark, data_dir))
 
