@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from tripmart.operators import clean as C
 from tripmart.operators import mart as M
 from tripmart.sources.lineage import ZONE_SOURCE, require_columns, require_rows, with_lineage
+from tripmart.sources.lookup import read_lookup
 from tripmart.sources.tables import ZONE_COLUMNS, ZONES, read_table
 
 
+def zone_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone lookup from the one CSV, JSON or Parquet file that has landed in ``folder``, as text."""
+    return read_lookup(spark, folder, ZONE_COLUMNS)
+
+
 def zone_load(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The landed lookup: required columns, one row per LocationID text, lineage.
 
