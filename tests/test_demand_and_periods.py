@@ -120,7 +120,7 @@ def test_reissue_restatement(spark, sf001, boroughs):
     merged = loads.trip_reissue_merge(spark, sf001)
     again = trips.M.fact_trip(trips.C.clean_trips(merged, *trips.trip_window(spark, sf001)))
     daily = {(r.pickup_date, r.borough): r.trips for r in reports.R.daily_borough_revenue(
-        demand._in_boroughs(again, zones.dim_zone_build(spark, sf001)).withColumnRenamed("borough", "pickup_borough")).collect()}
+        reports.with_borough(again, zones.dim_zone_build(spark, sf001)).withColumnRenamed("borough", "pickup_borough")).collect()}
     assert all(daily[e[0], e[1]] == e[3] for e in expected)
 
 

@@ -62,6 +62,15 @@ def advisory_snapshot_load(spark: SparkSession, data_dir: str, now: dt.datetime
     return with_lineage(raw, ADVISORY_SOURCE, now)
 
 
+def snapshot_and_quarantine(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """The raw advisory table, and the landed pages that yield no entries, from one parse of all pages."""
+    p = pages(spark, data_dir)
+    blocks = stored(A.page_blocks(p), "advisory-blocks")
+    entries = A.page_entries(p, blocks)
+    raw = with_lineage(A.keyed_snapshot(entries).select(*A.RAW_COLUMNS), ADVISORY_SOURCE, now)
+    return raw, A.empty_pages(p, A.parse_yield(p, blocks, entries))
+
+
 def snapshot_and_history(spark: SparkSession, data_dir: str,
                          now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """The raw advisory table, stored once, and the sighting history folded from it."""

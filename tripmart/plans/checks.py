@@ -109,20 +109,19 @@ def _fence_values(clean: DataFrame) -> tuple[float | None, float | None]:
     return row["lower_fence"], row["upper_fence"]
 
 
-def trip_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """26 rules over the clean trips; only the uniqueness rule shuffles, two hashes a row."""
-    start, end = PT.trip_window(spark, data_dir)
-    clean = PT.trip_clean(spark, data_dir)
+def trip_checks(clean: DataFrame, start: dt.date, end: dt.date, by: list[str] | None = None) -> DataFrame:
+    """26 rules over clean trips; only the uniqueness rule shuffles, two hashes a row. The fences come from all trips."""
     rules = trip_rules(start, end, _fence_values(clean))
-    return Q.run_checks(clean, rules, unique=("ALL_COLUMNS", "Uniqueness", STRICT))
+    return Q.run_checks(clean, rules, unique=("ALL_COLUMNS", "Uniqueness", STRICT), by=by)
+
+
+def trip_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_checks(PT.trip_clean(spark, data_dir), *PT.trip_window(spark, data_dir))
 
 
 def trip_checks_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip rules per monthly file; the fences come from all clean trips."""
-    start, end = PT.trip_window(spark, data_dir)
-    clean = PT.trip_clean(spark, data_dir)
-    rules = trip_rules(start, end, _fence_values(clean))
-    return Q.run_checks(clean, rules, unique=("ALL_COLUMNS", "Uniqueness", STRICT), by=["source_file"])
+    """The trip rules per monthly file."""
+    return trip_checks(PT.trip_clean(spark, data_dir), *PT.trip_window(spark, data_dir), by=["source_file"])
 
 
 def trip_distance_fences(spark: SparkSession, data_dir: str, rel_error: float = 1e-4) -> DataFrame:
@@ -154,9 +153,8 @@ def weather_rules(now: Column) -> list[Rule]:
     return rules
 
 
-def weather_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """20 rules over the clean readings, graded by failure percentage."""
-    clean = PW.weather_clean(spark, data_dir)
+def weather_checks(clean: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """20 rules over clean readings, graded by failure percentage."""
     now_col = ntz(now) if now else F.localtimestamp()
     rows = Q.run_checks(clean, weather_rules(now_col))
     key = ["latitude", "longitude", "observation_time"]
@@ -167,11 +165,14 @@ def weather_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime
     return rows.unionByName(unique)
 
 
+def weather_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return weather_checks(PW.weather_clean(spark, data_dir), now)
+
+
 # ------------------------------------------------------------------ zones
 
-def zone_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """13 rules over the standardised zones (strict, placeholder and allowance grading)."""
-    clean = PZ.zone_clean(spark, data_dir)
+def zone_checks(clean: DataFrame) -> DataFrame:
+    """13 rules over standardised zones (strict, placeholder and allowance grading)."""
     c = F.col
     placeholder_ids = c("location_id").isin(264, 265)
     rules = [
@@ -198,6 +199,10 @@ def zone_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.unionByName(id_unique).unionByName(zone_unique)
 
 
+def zone_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_checks(PZ.zone_clean(spark, data_dir))
+
+
 # ------------------------------------------------------------------ advisories
 
 def advisory_checks(raw: DataFrame, history: DataFrame, today: Column) -> DataFrame:
@@ -250,11 +255,14 @@ def advisory_quality_checks(spark: SparkSession, data_dir: str, today: dt.date |
 DATASETS = ["Green Taxi", "Weather", "Taxi Zones", "Traffic Advisory"]
 
 
+def stacked_suites(suites: list[DataFrame]) -> DataFrame:
+    """The results of the trip, weather, zone and advisory suites, labelled by dataset (69 rows)."""
+    return reduce(DataFrame.unionByName, [Q.labelled(suite, name) for suite, name in zip(suites, DATASETS, strict=True)])
+
+
 def clean_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four suites stacked, labelled by dataset (69 rows)."""
     suites = [trip_quality_checks, weather_quality_checks, zone_quality_checks, advisory_quality_checks]
-    parts = [Q.labelled(suite(spark, data_dir), name) for suite, name in zip(suites, DATASETS)]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return stacked_suites([suite(spark, data_dir) for suite in suites])
 
 
 def quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,15 +304,18 @@ def staging_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ mart
 
 def mart_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart_checks(PT.trip_clean(spark, data_dir), PT.fact_trip_build(spark, data_dir), PT.dim_date_build(spark, data_dir),
+                       PW.dim_weather_build(spark, data_dir), PZ.dim_zone_build(spark, data_dir), PA.dim_advisory_build(spark, data_dir))
+
+
+def mart_checks(clean: DataFrame, fact: DataFrame, dates: DataFrame, weather: DataFrame, zones: DataFrame,
+                advisories: DataFrame) -> DataFrame:
     """Unique dimension keys, resolvable fact keys and reconciliation with the clean trips."""
-    from tripmart.plans.advisories import dim_advisory_build
-    clean = PT.trip_clean(spark, data_dir)
-    fact = PT.fact_trip_build(spark, data_dir)
     dims = {
-        "date_hour_key": (PT.dim_date_build(spark, data_dir), "date_hour_key"),
-        "dim_weather.date_hour_key": (PW.dim_weather_build(spark, data_dir), "date_hour_key"),
-        "dim_zone.location_id": (PZ.dim_zone_build(spark, data_dir), "location_id"),
-        "dim_advisory.advisory_id": (dim_advisory_build(spark, data_dir), "advisory_id"),
+        "date_hour_key": (dates, "date_hour_key"),
+        "dim_weather.date_hour_key": (weather, "date_hour_key"),
+        "dim_zone.location_id": (zones, "location_id"),
+        "dim_advisory.advisory_id": (advisories, "advisory_id"),
     }
     parts = []
     for label, (dim, key) in dims.items():

@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import clean as C
 from tripmart.operators import demand as D
-from tripmart.operators import joins as J
 from tripmart.operators import mart as M
 from tripmart.operators import reports as R
 from tripmart.operators.loads import insert_new, null_safe_match
 from tripmart.plans.advisories import dim_advisory_build
+from tripmart.plans.reports import with_borough
 from tripmart.plans.trips import fact_trip_build, landed_trips, trip_clean, trip_window
 from tripmart.plans.zones import dim_zone_build
 from tripmart.sources.sinks import stored
 from tripmart.sources.tables import REISSUES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, read_table
 
 
-def _in_boroughs(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Fact trips with the borough of their pickup zone; trips of unknown zones drop out."""
-    return J.with_zone(fact, zones, "pu_location_id", "pickup").withColumnRenamed("pickup_borough", "borough").drop("pickup_zone")
-
-
 def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cabs are busy at once: peak of simultaneous trips and minutes driven per pickup borough and hour."""
     zones = stored(dim_zone_build(spark, data_dir), "zones")
-    return D.trips_under_way(_in_boroughs(fact_trip_build(spark, data_dir), zones))
+    return D.trips_under_way(with_borough(fact_trip_build(spark, data_dir), zones))
 
 
 def zone_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +39,7 @@ def advisory_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per road advisory, pickups and trip duration in its borough while active and on the same weekdays before."""
     start, end = trip_window(spark, data_dir)
     zones = stored(dim_zone_build(spark, data_dir), "zones")
-    return D.before_and_during(_in_boroughs(fact_trip_build(spark, data_dir), zones), dim_advisory_build(spark, data_dir),
+    return D.before_and_during(with_borough(fact_trip_build(spark, data_dir), zones), dim_advisory_build(spark, data_dir),
                                zones, start, end - dt.timedelta(days=1))
 
 
@@ -67,9 +62,9 @@ def reissue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     # Looking for the batch's few keys in the landed trips spares those a shuffle.
     held = landed.join(keys, null_safe_match(landed, keys, TRIP_NATURAL_KEY), "left_semi")
     inserted = C.clean_trips(insert_new(held, batch, TRIP_NATURAL_KEY), start, end)
-    gained = stored(_in_boroughs(M.fact_trip(inserted, keep=("VendorID",)), zones), "gained-trips")
+    gained = stored(with_borough(M.fact_trip(inserted, keep=("VendorID",)), zones), "gained-trips")
 
-    counted = _in_boroughs(M.fact_trip(trip_clean(spark, data_dir), keep=("VendorID",)), zones)
+    counted = with_borough(M.fact_trip(trip_clean(spark, data_dir), keep=("VendorID",)), zones)
     rides = gained.select(*RIDE).distinct()
     known = counted.join(rides, null_safe_match(counted, rides, RIDE), "left_semi").select(*RIDE, F.lit(1).alias("known")).distinct()
     marked = gained.join(known, null_safe_match(gained, known, RIDE), "left").select(gained["*"], "known")

@@ -6,6 +6,8 @@ the planner knows their bytes: small ones are broadcast and the fact is not shuf
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ from tripmart.plans.zones import dim_zone_build
 from tripmart.sources.sinks import stored
 
 
-def _zoned(spark: SparkSession, data_dir: str, dropoff: bool = False) -> DataFrame:
-    fact = fact_trip_build(spark, data_dir)
-    zones = stored(dim_zone_build(spark, data_dir), "zones")
+def zoned(fact: DataFrame, zones: DataFrame, dropoff: bool = False) -> DataFrame:
+    """Fact trips with borough and zone of their pickup, and of their dropoff if asked; unknown zones drop out."""
     out = J.with_zone(fact, zones, "pu_location_id", "pickup")
-    if dropoff:
-        out = J.with_zone(out, zones, "do_location_id", "dropoff")
-    return out
+    return J.with_zone(out, zones, "do_location_id", "dropoff") if dropoff else out
+
+
+def _zoned(spark: SparkSession, data_dir: str, dropoff: bool = False) -> DataFrame:
+    return zoned(fact_trip_build(spark, data_dir), stored(dim_zone_build(spark, data_dir), "zones"), dropoff)
 
 
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +42,23 @@ def top10_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top10_pickup_zones(top_pickup_zones(spark, data_dir))
 
 
+def at_hour(fact: DataFrame, hours: DataFrame) -> DataFrame:
+    """Fact trips with the row of their pickup hour in a date or weather dimension; unmatched hours drop out."""
+    return fact.join(hours, fact["pickup_date_hour_key"] == hours["date_hour_key"], "inner")
+
+
+def date_hours(dates: DataFrame) -> DataFrame:
+    """What the reports need of the date dimension, under names that the fact does not have."""
+    return dates.select("date_hour_key", F.col("pickup_hour").alias("dim_pickup_hour"), "is_weekend")
+
+
 def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = fact_trip_build(spark, data_dir)
-    dates = stored(dim_date_build(spark, data_dir).select(
-        "date_hour_key", F.col("pickup_hour").alias("dim_pickup_hour"), "is_weekend"), "date-hours")
-    joined = fact.join(dates, fact["pickup_date_hour_key"] == dates["date_hour_key"], "inner")
-    return R.temporal_patterns(joined)
+    dates = stored(date_hours(dim_date_build(spark, data_dir)), "date-hours")
+    return R.temporal_patterns(at_hour(fact_trip_build(spark, data_dir), dates))
 
 
 def _with_weather(spark: SparkSession, data_dir: str, fact: DataFrame) -> DataFrame:
-    weather = stored(dim_weather_build(spark, data_dir), "weather-hours")
-    return fact.join(weather, fact["pickup_date_hour_key"] == weather["date_hour_key"], "inner")
+    return at_hour(fact, stored(dim_weather_build(spark, data_dir), "weather-hours"))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +91,18 @@ def duration_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- advisories x trips
 
+def with_borough(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Fact trips with the borough of their pickup zone; trips of unknown zones drop out."""
+    return zoned(fact, zones).withColumnRenamed("pickup_borough", "borough").drop("pickup_zone")
+
+
 def _trips_with_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _zoned(spark, data_dir).withColumnRenamed("pickup_borough", "borough").drop("pickup_zone")
+    return with_borough(fact_trip_build(spark, data_dir), stored(dim_zone_build(spark, data_dir), "zones"))
 
 
 def _advisory_days(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = trip_window(spark, data_dir)
-    last = F.date_sub(F.lit(end), 1)
-    days = J.advisory_days(dim_advisory_build(spark, data_dir), start, end)
-    return days.filter(F.col("day") <= last)
+    return J.advisory_days(dim_advisory_build(spark, data_dir), start, end - dt.timedelta(days=1))
 
 
 def trip_advisory_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +115,12 @@ def trip_advisory_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_latest_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact trip with a known pickup zone and its latest-starting active advisory."""
-    winners = J.latest_per_day(_advisory_days(spark, data_dir))
-    t = J.with_latest_advisory(_trips_with_borough(spark, data_dir), winners)
+    return latest_advisories(_trips_with_borough(spark, data_dir), _advisory_days(spark, data_dir))
+
+
+def latest_advisories(trips: DataFrame, advisory_days: DataFrame) -> DataFrame:
+    """``trips`` (with borough) and the latest-starting advisory active at each pickup."""
+    t = J.with_latest_advisory(trips, J.latest_per_day(advisory_days))
     return t.select("pu_location_id", "do_location_id", "pickup_date_hour_key", "pickup_datetime",
                     "dropoff_datetime", "pickup_hour", "dropoff_hour", "passenger_count",
                     "trip_distance", "trip_duration_min", "fare_amount", "total_amount", "borough",
@@ -112,12 +128,15 @@ def trip_latest_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advisory_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact_by_type(trip_latest_advisory(spark, data_dir))
+
+
+def impact_by_type(t: DataFrame) -> DataFrame:
     """Trips, duration and fare per pickup borough and active advisory type.
 
     Trips sharing both zones and both times count once; they share a borough
     and a pickup day, hence the winning advisory, and the smallest fare is kept.
     """
-    t = trip_latest_advisory(spark, data_dir)
     collapsed = t.groupBy("pu_location_id", "do_location_id", "pickup_datetime", "dropoff_datetime").agg(
         F.first("borough").alias("borough"),
         F.first("advisory_type").alias("advisory_type"),
