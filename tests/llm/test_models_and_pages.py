@@ -1,10 +1,11 @@
 """Classifiers on held-out texts, page extraction, url verdicts and licences, on data made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
-from tripmart.llm.html_text import LABELLED, DecisionTree, extracted, main_text
+from tripmart.llm.html_text import DecisionTree, extracted, labelled_blocks, main_text
 from tripmart.llm.licenses import _TEXTS, licensed_files
 from tripmart.llm.quality_model import quality_scores
 from tripmart.llm.toxicity import toxicity
@@ -50,13 +51,40 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     <header><h1>Title &amp; more</h1></header><p>First  part<p>second &eacute;<aside>An advert</aside><p>see <a href=x>this</a></p>
     <form>Sign up <input></form><div id="comments"><p>What a long comment that a reader wrote below the article</p></div>
     </article></main><footer>&copy; all</footer>"""
-    tree = DecisionTree(np.array(LABELLED, float))
+    tree = DecisionTree(labelled_blocks())
     assert main_text(html, tree) == "Title & more\nFirst part\nsecond é\nsee this"
     assert [main_text(h, tree) for h in (None, "", "<article>cut <b>of", "<article></article>")] == ["", "", "cut of", ""]
     pages = spark.createDataFrame([(1, "u", html, "x"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert {(r.page_id, len(r.text)) for r in extracted(pages).collect()} == {(1, 41), (None, 0)}
 
 
+def test_class_names_that_only_sound_like_adverts_keep_their_text():
+    tree = DecisionTree(labelled_blocks())
+    names = ["share-price", "social-policy", "ad-hoc", "related-work", "notice-of-intent", "intro header-image"]
+    html = "<article>" + "".join(f'<p class="{n}">{n}</p>' for n in names) + '<div class="share-buttons">x</div><div id=cookie-notice>y</div></article>'
+    assert main_text(html, tree) == "\n".join(names)
+
+
+def test_pages_without_named_parts_are_judged_by_words_and_links():
+    rng, tree = random.Random(2), DecisionTree(labelled_blocks())
+    for _ in range(100):
+        def words(low, high):
+            return " ".join(rng.choices(["stone", "lake", "river", "hill"], k=rng.randint(low, high)))
+
+        article = [words(4, 12), *(words(15, 120) for _ in range(rng.randint(2, 9)))]
+        menu = "".join(f"<li><a href=x>{words(1, 2)}</a></li>" for _ in range(6))
+        body = "".join(f"<p>{a}</p>" for a in article)
+        assert main_text(f"<div><ul>{menu}</ul></div><div>{words(6, 11)}</div><div>{body}</div><div>{words(4, 12)}</div>", tree) == "\n".join(article)
+
+
+def test_broken_markup_takes_time_in_proportion():
+    tree = DecisionTree(labelled_blocks())
+    for bad in ("<a b ", "<!x ", "</script ", "<a 'b", "<div></x>"):
+        start = time.process_time()
+        main_text(bad * (1_000_000 // len(bad)), tree)
+        assert time.process_time() - start < 5
+
+
 def test_urls_follow_the_longest_rule_or_their_neighbours(spark):
     pages = [(1, "https://a.example.net/en/1?x=/", None), (2, "HTTP://B.example.NET/de/", None), (3, "no address", None), (4, None, None),
              (5, "http://x.org/fr/#a", '<a href="https://friend.test/">'), (6, "http://friend.test", None),

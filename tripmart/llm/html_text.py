@@ -8,6 +8,7 @@ density of a block and its neighbours and by the part of the page it stands in.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+# Comments, tags and declarations. What is never closed reaches to the end, so no part of a page is read twice.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
 _HINT = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 # Elements without readable text, inline elements, elements without an end tag, and parts of a page.
 _SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title", "math"}
@@ -30,6 +32,9 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb",
                 "cookies", "consent", "disqus", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "popup", "promo", "related", "replies", "respond", "share", "sharing", "sidebar",
                 "signup", "social", "sponsor", "sponsored", "subscribe", "widget", "contentinfo", "complementary", "search"}
+# Words that say where or how a part stands, not what it is.
+_PLACE_NAMES = {"area", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "item", "left", "links", "list", "main",
+                "outer", "primary", "right", "secondary", "section", "slot", "top", "unit", "wrap", "wrapper"}
 
 
 class Block(NamedTuple):
@@ -39,9 +44,18 @@ class Block(NamedTuple):
     part: int  # 1 in an article, -1 in a menu, footer, advert or the like, 0 elsewhere
 
 
+def _named_aside(attributes: str) -> bool:
+    """Whether a whole name says so: ``cookie-notice`` and ``sidebar-left`` do, ``share-price`` and ``notice-of-intent`` don't."""
+    for m in _HINT.finditer(attributes):
+        for name in m[1].strip("\"'").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACE_NAMES:
+                return True
+    return False
+
+
 def _part_of(tag: str, attributes: str, around: int) -> int:
-    names = {n for m in _HINT.finditer(attributes) for n in re.split(r"[^a-z]+", m[1].lower())} if attributes else ()
-    if tag not in ("html", "body") and not _ASIDE_NAMES.isdisjoint(names):
+    if attributes and tag not in ("html", "body") and _named_aside(attributes):
         return -1 if tag != "header" or around < 1 else around
     if tag in _MAIN:
         return 1
@@ -54,6 +68,7 @@ def blocks(html: str) -> list[Block]:
     """Text blocks in page order; white space inside a block is one space."""
     found: list[Block] = []
     stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
     text: list[str] = []
     linked = at = 0
     in_link, silent = False, ""
@@ -80,7 +95,7 @@ def blocks(html: str) -> list[Block]:
         tag, ends = m[2].lower(), bool(m[1])
         if tag in _SILENT:
             if not ends and not m[3].endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if tag == "a":
@@ -91,17 +106,21 @@ def blocks(html: str) -> list[Block]:
             close()
             in_link = in_link and tag in _VOID
             if ends:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if depth is not None:
-                    del stack[depth:]
+                while opened[tag]:  # what stands open inside ends too
+                    inner = stack.pop()[0]
+                    opened[inner] -= 1
+                    if inner == tag:
+                        break
             elif tag not in _VOID:
                 if tag == "body":
                     stack.clear()
+                    opened.clear()
                 if stack and stack[-1][0] == "p":  # a paragraph ends where the next block begins
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
                 if tag == "li" and stack and stack[-1][0] == "li":
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
                 stack.append((tag, _part_of(tag, m[3], stack[-1][1] if stack else 0)))
+                opened[tag] += 1
     text.append(html[at:])
     close()
     return found
@@ -119,17 +138,32 @@ LABELLED = [
     (6, 1.0, 40, 30, 0.0, 0.0, 1, 1), (15, 0.0, 1, 0, 1.0, 0.0, 1, 1), (2, 0.0, 0, 0, 0.0, 0.0, 1, 1),
     (40, 0.0, 50, 12, 0.0, 0.9, 1, 1), (60, 0.0, 1, 3, 1.0, 1.0, 1, 1), (12, 0.5, 40, 5, 0.0, 1.0, 1, 1),
     (4, 1.0, 3, 3, 1.0, 1.0, 1, 1), (90, 0.0, 2, 2, 0.8, 0.8, 1, 1), (9, 0.9, 8, 4, 0.9, 1.0, 1, 1),
-    (60, 0.0, 8, 75, 0.0, 0.0, 0, 1), (35, 0.1, 50, 40, 0.0, 0.1, 0, 1), (150, 0.05, 0, 0, 0.0, 0.0, 0, 1),
-    (7, 0.0, 3, 65, 0.5, 0.0, 0, 1), (18, 0.0, 60, 55, 0.0, 0.0, 0, 1), (5, 0.0, 55, 70, 0.0, 0.0, 0, 1),
-    (3, 1.0, 2, 2, 1.0, 1.0, 0, 0), (12, 0.9, 3, 10, 1.0, 0.9, 0, 0), (25, 0.8, 12, 9, 0.9, 0.8, 0, 0),
-    (4, 0.0, 2, 3, 1.0, 1.0, 0, 0), (6, 0.2, 3, 0, 0.9, 0.0, 0, 0), (2, 0.0, 4, 5, 0.0, 0.6, 0, 0),
 ]
+# Whole pages without named parts, block by block: words, link density; 1 is article.
+LABELLED_PAGES = [
+    [(1, 1.0, 0), (2, 1.0, 0), (1, 1.0, 0), (9, 0.0, 0), (7, 0.0, 1), (60, 0.0, 1), (3, 0.0, 1), (35, 0.0, 1), (12, 0.0, 1), (80, 0.1, 1), (9, 0.0, 0)],
+    [(2, 1.0, 0), (1, 1.0, 0), (11, 0.0, 0), (4, 0.0, 1), (15, 0.0, 1), (2, 0.0, 1), (1, 0.0, 1), (120, 0.0, 1), (5, 0.0, 1), (13, 0.0, 0)],
+    [(1, 1.0, 0), (1, 1.0, 0), (6, 0.0, 0), (12, 0.0, 1), (9, 0.0, 1), (45, 0.3, 1), (20, 0.0, 1), (4, 0.0, 0)],
+    [(3, 1.0, 0), (2, 1.0, 0), (8, 0.0, 0), (10, 0.0, 1), (150, 0.0, 1), (8, 0.2, 1), (14, 0.0, 1), (11, 0.0, 0)],
+    [(40, 0.0, 1), (25, 0.0, 1), (70, 0.05, 1)],
+    [(6, 0.0, 1), (90, 0.0, 1), (30, 0.0, 1), (3, 1.0, 0), (6, 1.0, 0), (5, 0.9, 0), (2, 1.0, 0)],
+    [(2, 1.0, 0), (4, 1.0, 0), (3, 0.9, 0), (5, 1.0, 0), (25, 0.8, 0), (10, 0.0, 0)],
+]
+
+
+def labelled_blocks() -> np.ndarray:
+    """One row per labelled block, with what stands before and after it."""
+    rows = list(LABELLED)
+    for page in LABELLED_PAGES:
+        for before, (words, links, label), after in zip([(0, 0.0, 0), *page], page, [*page[1:], (0, 0.0, 0)], strict=False):
+            rows.append((words, links, before[0], after[0], before[1], after[1], 0, label))
+    return np.array(rows, float)
 
 
 class DecisionTree:
     """Binary splits by Gini impurity; ``tree`` is a label or (feature, limit, below, above)."""
 
-    def __init__(self, rows: np.ndarray, depth: int = 5):
+    def __init__(self, rows: np.ndarray, depth: int = 7):
         self.tree = self._grow(rows[:, :-1], rows[:, -1], depth)
 
     def _grow(self, x: np.ndarray, y: np.ndarray, depth: int):
@@ -174,7 +208,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     page row: page_id, url and text, the kept blocks joined by line feeds. Null or
     empty html, and pages without article text, give an empty text.
     """
-    tree = DecisionTree(np.array(LABELLED, float))
+    tree = DecisionTree(labelled_blocks())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
