@@ -97,6 +97,15 @@ def test_urls_follow_the_longest_rule_or_their_neighbours(spark):
     assert got[6].trust > 0 and got[7].distrust > 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # A chain of hosts, each linking to the next; only the last one is blocked by a rule.
+    chain = [f"h{i}.test" for i in range(14)] + ["bad.net"]
+    pages = [(i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(zip(chain, chain[1:], strict=False))]
+    got = judged_urls(spark.createDataFrame([*pages, (99, "http://bad.net/", ""), (100, "http://alone.test/", "")], "page_id long, url string, html string"))
+    verdicts = {r.page_id: r.verdict for r in got.collect()}
+    assert [i for i, v in verdicts.items() if v == "allow"] == [100]
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/one.txt", "plain"), ("a/two.txt", None),
              ("a/b/three.txt", "text\nLicensed under the Apache License, Version 2.0.\n"), ("d/four.txt", "no licence was ever asked for here"),

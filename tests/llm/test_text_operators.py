@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,12 +13,12 @@ import pytest
 from corpus_pipeline import cut_repeated_passages, drop_contaminated
 from tripmart.llm import near_duplicates
 from tripmart.llm.components import connected_components
-from tripmart.llm.decontamination import contamination, without_spans
+from tripmart.llm.decontamination import PhraseAutomaton, _find, contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
 from tripmart.llm.packing import TextEncoder, fillings, pack_documents, special_tokens, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, _segments, without_repeats
-from tripmart.llm.textarrays import mix, running_hash
+from tripmart.llm.textarrays import flat_bytes, mix, running_hash
 
 WORDS = [w + e for w in ("the", "or", "stone", "Ärger", "né", "lake", "7", "run") for e in ("", "s", "ing", "er")]
 
@@ -176,6 +177,19 @@ def test_contamination_equals_brute_force(spark, documents, words_per_pass):
         assert {i for s in got[doc].spans for i in range(s.start, s.end)} == hit
 
 
+def test_repeated_words_are_matched_in_proportion():
+    start = time.process_time()
+    automaton = PhraseAutomaton([(1, [b"again"] * 2000)], 13)
+    assert _find(automaton, [b"again"] * 40_000) == ([(0, 40_000)], {1})
+    assert time.process_time() - start < 5
+
+
+def test_texts_in_several_chunks_are_joined():
+    data, offsets = flat_bytes(pa.chunked_array([["ab", None], ["", "é"]], pa.string()))
+    assert bytes(data) == "abé".encode() and offsets.tolist() == [0, 2, 2, 2, 4]
+    assert flat_bytes(pa.chunked_array([], pa.string()))[1].tolist() == [0]
+
+
 def test_contaminated_share_and_removal(spark, documents):
     item = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
     rows = [(1, "x " * 38 + "alpha beta"), (2, "x " * 39 + "alpha beta"), (3, None)]

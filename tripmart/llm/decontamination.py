@@ -63,6 +63,11 @@ class PhraseAutomaton:
                 while self.length[self.link[state]] >= len(ids):
                     state = self.link[state]
                 self.whole.setdefault(state, {}).setdefault(len(ids), set()).add(item)
+        # From each state, the nearest one up its links that can report a match: itself, or that of its link.
+        self.reports = [0] * len(self.next)
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            own = self.length[self.link[state]] < window <= self.length[state] or state in self.whole
+            self.reports[state] = state if own else self.reports[self.link[state]]
 
     def _extend(self, last: int, word: int) -> int:
         known = self.next[last].get(word)
@@ -105,7 +110,7 @@ class PhraseAutomaton:
             state = self.next[state].get(word, 0)
             length = length + 1 if state else 0
             if length >= self.shortest:
-                up = state
+                up = self.reports[state]
                 while up > 0:
                     low = self.length[self.link[up]]
                     if low < self.window <= min(length, self.length[up]):
@@ -113,7 +118,7 @@ class PhraseAutomaton:
                     for size, items in self.whole.get(up, {}).items():
                         if size <= length:
                             yield end - size, end, items
-                    up = self.link[up]
+                    up = self.reports[self.link[up]]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

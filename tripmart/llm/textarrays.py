@@ -37,11 +37,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and each text's offset; null is empty."""
+    column = column.cast(pa.large_binary())  # before chunks are joined: together they may pass 2 GB
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    if isinstance(column, pa.ChunkedArray):
-        column = pa.concat_arrays(column.chunks)
-    column = column.cast(pa.large_binary())
+        column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.large_binary())
     if column.null_count:
         column = column.fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]

@@ -60,11 +60,13 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def host_standing(seeds: DataFrame, links: DataFrame, rounds: int = 8, follow: float = 0.85) -> DataFrame:
+def host_standing(seeds: DataFrame, links: DataFrame, follow: float = 0.85, settled: float = 0.01) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank.
 
     ``seeds`` has host, allowed and blocked (numbers of pages); ``links`` src, dst and
-    weight. Hosts that no seed reaches are left out.
+    weight. Ranks move on until every host that a seed can reach has some, however long the
+    way, and all changes of four rounds add up to less than ``settled``. Hosts that no seed
+    reaches are left out.
     """
     kinds = links.withColumn("kind", F.lit("trust")).unionByName(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight", F.lit("distrust").alias("kind")))
@@ -76,12 +78,19 @@ def host_standing(seeds: DataFrame, links: DataFrame, rounds: int = 8, follow: f
     start = written(start.unionByName(seeds.select(
         F.lit("distrust").alias("kind"), "host", (F.col("blocked") / max(total.b or 0, 1)).alias("rank"))).where("rank > 0"), "seeds")
     ranks, restart = start, start.withColumn("rank", F.col("rank") * (1 - follow))
-    for done in range(1, rounds + 1):
-        moved = (ranks.withColumnRenamed("host", "src").join(steps, ["kind", "src"])
-                 .select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank")))
-        ranks = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % 4 == 0:
-            ranks = written(ranks, "host-ranks")
+    reached = -1
+    while True:
+        before = ranks
+        for _ in range(4):
+            moved = (ranks.withColumnRenamed("host", "src").join(steps, ["kind", "src"])
+                     .select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank")))
+            ranks = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = written(ranks, "host-ranks")
+        moves = ranks.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("by"))
+        now = moves.agg(F.count("*").alias("hosts"), F.sum(F.abs("by")).alias("change")).first()
+        if now["hosts"] == reached and (now["change"] or 0.0) < settled:
+            break
+        reached = now["hosts"]
     of_kind = {k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return ranks.groupBy("host").agg(*of_kind.values())
 
