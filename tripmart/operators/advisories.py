@@ -228,14 +228,16 @@ HISTORY_COLUMNS = [
 ]
 
 
+def section_borough(section_name: Column) -> Column:
+    """The borough of a section: the first of a pair, or ``Crossings`` for the bridges."""
+    return F.when(section_name.contains("Crossings"), F.lit("Crossings")).otherwise(F.substring_index(section_name, "/", 1))
+
+
 def staged_sightings(raw: DataFrame) -> DataFrame:
     """Raw snapshot rows keyed by content, with borough and effective dates."""
-    name = F.col("section_name")
     return raw.select(
         closure_key().alias("closure_bk"),
-        "section_id", "section_name",
-        F.when(name.contains("Crossings"), F.lit("Crossings"))
-        .otherwise(F.substring_index(name, "/", 1)).alias("borough"),
+        "section_id", "section_name", section_borough(F.col("section_name")).alias("borough"),
         "location_name", "entry_type", "detail_label", "street_name", "from_street",
         "to_street", "advisory_text",
         F.col("date_first_mentioned").alias("effective_from"),

@@ -11,6 +11,7 @@ from tripmart.functions.text import trim_ws
 from tripmart.operators.clean import ntz
 from tripmart.operators.mart import hour_start
 
+
 def _micros(start: Column, end: Column) -> Column:
     """Microseconds between two wall-clock times, without passing through the session's time zone."""
     def fraction(t: Column) -> Column:
@@ -108,3 +109,34 @@ def before_and_during(trips: DataFrame, advisories: DataFrame, zones: DataFrame,
     return asked.join(sums, ["place", "day"]).groupBy("advisory_id", "borough", "effective_from", "effective_to").agg(
         total("n", False).alias("trips_before"), total("n", True).alias("trips_during"),
         mean(False).alias("avg_duration_before"), mean(True).alias("avg_duration_during"))
+
+
+def weather_effect(trips: DataFrame, hours: DataFrame, dry: str = "Clear/Dry",
+                   wet: tuple[str, ...] = ("Rain/Precipitation", "Snow")) -> DataFrame:
+    """Pickups per borough and weather condition, against dry hours of the same weekday and hour of day.
+
+    ``trips`` has borough and pickup_date_hour_key; ``hours`` has one row per hour to judge:
+    date_hour_key, observation_date, observation_hour and weather_condition. Hours without a
+    pickup count as 0, yet none is written out: all hours of one weekday, hour of day and
+    condition expect the same, so it is enough to know how many there are of each. Hours
+    without any dry one to compare with are left out.
+    """
+    slot, conditions = ["weekday", "observation_hour"], [dry, *wet]
+    condition, zero = F.col("weather_condition"), F.lit(0).cast("long")
+    dated = hours.withColumn("weekday", F.dayofweek("observation_date"))
+    slots = dated.groupBy(*slot).agg(F.array(*[F.count_if(condition == c) for c in conditions]).alias("n")).filter(F.col("n")[0] > 0)
+    totals = slots.select(F.inline(F.array(*[F.struct(F.lit(c).alias("weather_condition"), F.col("n")[i].alias("hours"))
+                                             for i, c in enumerate(conditions)]))).groupBy("weather_condition").agg(F.sum("hours").alias("hours"))
+
+    picked = (trips.join(dated, trips["pickup_date_hour_key"] == dated["date_hour_key"])
+              .groupBy("borough", *slot, "weather_condition").agg(F.count(F.lit(1)).alias("trips")))
+    # Each count adds to its own condition; one of dry hours also to what every condition of the slot expects.
+    adds = [F.struct(F.lit(c).alias("weather_condition"),
+                     F.when((condition == c) & F.col("n").isNotNull(), F.col("trips")).otherwise(zero).alias("trips"),
+                     F.when((condition == dry) & F.col("n").isNotNull(), F.col("trips") * F.col("n")[i] / F.col("n")[0]).otherwise(0.0).alias("expected"))
+            for i, c in enumerate(conditions)]
+    return (picked.join(slots, slot, "left").select("borough", F.inline(F.array(*adds)))
+            .groupBy("borough", "weather_condition").agg(F.sum("trips").alias("trips"), F.sum("expected").alias("expected_trips"))
+            .join(totals.filter("hours > 0"), "weather_condition")
+            .select("borough", "weather_condition", "hours", "trips", "expected_trips",
+                    F.try_divide("trips", "expected_trips").alias("demand_ratio")))

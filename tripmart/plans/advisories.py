@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import advisories as A
 from tripmart.operators import mart as M
+from tripmart.operators.closures import closure_periods
 from tripmart.sources.lineage import ADVISORY_SOURCE, batch_id_of, instant, run_clock, with_lineage
 from tripmart.sources.sinks import stored
 from tripmart.sources.tables import PAGES, read_table
@@ -157,3 +158,8 @@ def advisory_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisory_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisories whose text was edited, linked to their earlier wording."""
     return A.revisions(stored(advisory_snapshot_load(spark, data_dir), "advisory-snapshot"))
+
+
+def street_closure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closure calendar: per street segment, the unbroken periods for which work or events are announced."""
+    return closure_periods(stored(advisory_extract(spark, data_dir).drop(*A.ORDER_COLUMNS), "advisory-entries"))

@@ -15,6 +15,7 @@ from tripmart.operators.loads import insert_new, null_safe_match
 from tripmart.plans.advisories import dim_advisory_build
 from tripmart.plans.reports import with_borough
 from tripmart.plans.trips import fact_trip_build, landed_trips, trip_clean, trip_window
+from tripmart.plans.weather import dim_weather_build
 from tripmart.plans.zones import dim_zone_build
 from tripmart.sources.sinks import stored
 from tripmart.sources.tables import REISSUES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, read_table
@@ -43,6 +44,17 @@ def advisory_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
                                zones, start, end - dt.timedelta(days=1))
 
 
+def weather_demand_effect(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 3, 1),
+                          end: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """What snow and rain do to demand: pickups per borough against dry hours of the same weekday and hour of day."""
+    zones = stored(dim_zone_build(spark, data_dir), "zones")
+    day = F.col("observation_date")
+    hours = dim_weather_build(spark, data_dir).filter((day >= F.lit(start)) & (day < F.lit(end))).select(
+        "date_hour_key", "observation_date", "observation_hour",
+        R.weather_condition(F.col("snowfall"), F.col("precipitation")).alias("weather_condition"))
+    return D.weather_effect(with_borough(fact_trip_build(spark, data_dir), zones), stored(hours, "weather-hours"))
+
+
 # What makes two deliveries of a trip the same ride, whatever their fare.
 RIDE = ["VendorID", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id"]
 

@@ -44,6 +44,25 @@ def publish_raw(spark: SparkSession, data_dir: str, warehouse: Warehouse, now: d
     warehouse.publish(empty, "quarantine", "advisory_pages")
 
 
+def report_tables(warehouse: Warehouse, fact: Callable[[], DataFrame], start: dt.date, end: dt.date) -> dict[str, Callable[[], DataFrame]]:
+    """How each report is made from the fact and the published dimensions; ``start`` and ``end`` bound the pickups."""
+    def mart(name: str) -> DataFrame:
+        return warehouse.read("mart", name)
+
+    def active_advisories() -> DataFrame:
+        return J.advisory_days(mart("dim_advisory_build"), start, end - dt.timedelta(days=1))
+
+    return {
+        "borough_flows": lambda: R.borough_flows(reports.zoned(fact(), mart("dim_zone_build"), dropoff=True)),
+        "top_pickup_zones": lambda: R.top_pickup_zones(reports.zoned(fact(), mart("dim_zone_build"))),
+        "temporal_patterns": lambda: R.temporal_patterns(reports.at_hour(fact(), reports.date_hours(mart("dim_date_build")))),
+        "weather_impact": lambda: R.weather_impact(reports.at_hour(fact(), mart("dim_weather_build"))),
+        "advisory_impact": lambda: reports.impact_by_type(
+            reports.latest_advisories(reports.with_borough(fact(), mart("dim_zone_build")), active_advisories())),
+        "kpi_summary": lambda: R.kpi_summary(fact()),
+    }
+
+
 def later_layers(warehouse: Warehouse, now: dt.datetime) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """How each table above the raw layer is made from published ones, in the order to build them."""
     def table(layer: str) -> Callable[[str], DataFrame]:
@@ -55,9 +74,6 @@ def later_layers(warehouse: Warehouse, now: dt.datetime) -> dict[str, dict[str,
     def fact() -> DataFrame:
         return mart("fact_trip_build")
 
-    def active_advisories() -> DataFrame:
-        return J.advisory_days(mart("dim_advisory_build"), start, end - dt.timedelta(days=1))
-
     return {
         "clean": {
             "trip_clean": lambda: C.clean_trips(loads.raw_trip_table(warehouse), start, end),
@@ -72,15 +88,7 @@ def later_layers(warehouse: Warehouse, now: dt.datetime) -> dict[str, dict[str,
             "dim_zone_build": lambda: M.dim_zone(clean("zone_clean")),
             "dim_advisory_build": lambda: M.dim_advisory(clean("advisory_history")),
         },
-        "report": {
-            "borough_flows": lambda: R.borough_flows(reports.zoned(fact(), mart("dim_zone_build"), dropoff=True)),
-            "top_pickup_zones": lambda: R.top_pickup_zones(reports.zoned(fact(), mart("dim_zone_build"))),
-            "temporal_patterns": lambda: R.temporal_patterns(reports.at_hour(fact(), reports.date_hours(mart("dim_date_build")))),
-            "weather_impact": lambda: R.weather_impact(reports.at_hour(fact(), mart("dim_weather_build"))),
-            "advisory_impact": lambda: reports.impact_by_type(
-                reports.latest_advisories(reports.with_borough(fact(), mart("dim_zone_build")), active_advisories())),
-            "kpi_summary": lambda: R.kpi_summary(fact()),
-        },
+        "report": report_tables(warehouse, fact, start, end),
         "validation": {
             "trip_quality_checks": lambda: checks.trip_checks(clean("trip_clean"), start, end),
             "weather_quality_checks": lambda: checks.weather_checks(clean("weather_clean")),

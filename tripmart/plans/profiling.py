@@ -10,12 +10,14 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from tripmart.operators import clean as C
 from tripmart.operators import reports as R
+from tripmart.operators.drift import column_drift
 from tripmart.plans import reports as PR
 from tripmart.plans import trips as PT
 from tripmart.plans import weather as PW
 from tripmart.plans import zones as PZ
+from tripmart.plans.loads import landed_months
 from tripmart.sources.sinks import stored
-from tripmart.sources.tables import TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
+from tripmart.sources.tables import TRIP_COLUMNS, TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
 
 
 def _sort_key(df: DataFrame, c: str) -> Column:
@@ -203,3 +205,10 @@ def borough_weather_advisory_cube(spark: SparkSession, data_dir: str) -> DataFra
             .agg(F.count(F.lit(1)).alias("total_trips"),
                  R.r2(F.avg("trip_duration_min")).alias("avg_duration_minutes"))
             .orderBy("borough", "weather_condition", "advisory_type"))
+
+
+def trip_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly trip file against the one before, by vendor and column: a broken feed shows before it reaches the reports."""
+    columns = [c for c in TRIP_COLUMNS if c not in ("VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime")]
+    trips = PT.landed_trips(spark, data_dir).withColumn("month", C.file_month(F.col("source_file")))
+    return column_drift(trips, "VendorID", columns, landed_months(spark, data_dir))

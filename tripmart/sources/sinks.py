@@ -67,3 +67,9 @@ class Warehouse:
         target = self.path(layer, name)
         writer.parquet(target)
         return target
+
+    def replace_part(self, df: DataFrame, layer: str, name: str, column: str, value: str) -> str:
+        """Write the rows of a table whose partition ``column`` is ``value``; its other partitions stay as they are."""
+        target = f"{self.path(layer, name)}/{column}={value}"
+        df.write.mode("overwrite").parquet(target)
+        return target
