@@ -15,7 +15,7 @@ from tripmart.llm import near_duplicates
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import PhraseAutomaton, _find, contamination, without_spans
 from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
-from tripmart.llm.packing import TextEncoder, fillings, pack_documents, special_tokens, vocabulary
+from tripmart.llm.packing import TextEncoder, fillings, pack_documents, program_fillings, special_tokens, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, _segments, without_repeats
 from tripmart.llm.textarrays import flat_bytes, mix, running_hash
@@ -239,13 +239,23 @@ def test_packing_places_every_piece_once(documents):
 def test_fillings_use_each_piece_exactly_once():
     counts = np.random.default_rng(1).integers(0, 10_000, 65)
     counts[0] = 0
-    plan, placed = fillings(counts, 64, steps=60), Counter()
+    plan, placed = fillings(counts, 64), Counter()
     for filling, times in plan:
         assert sum(length * n for length, n in filling.items()) <= 64
         placed.update({length: n * times for length, n in filling.items()})
     assert all(placed[i] == counts[i] for i in range(65)) and fillings(counts * 0, 64) == []
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_most_sequences_come_from_the_linear_program(copies):
+    lengths = np.minimum(np.random.default_rng(2).lognormal(5.5, 1.2, 15_000).astype(int) + 1, 1024)
+    counts = np.bincount(lengths, minlength=1025) * copies
+    left = counts.copy()
+    planned, total = (sum(times for _, times in plan) for plan in (program_fillings(left, 1024), fillings(counts, 1024)))
+    assert planned >= 0.95 * total and total <= 1.002 * (counts * np.arange(1025)).sum() / 1024 + 1
+    assert (left >= 0).all()
+
+
 def test_text_counts_equal_brute_force(documents):
     rows = made_up_texts(40, seed=7) + [(90, "a b c d e f a b c d e x\na b\na b\n \n")]
     got = {r.doc_id: r for r in text_counts(documents(rows)).collect()}

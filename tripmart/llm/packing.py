@@ -121,8 +121,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECES)
 
 
-def _best_filling(prices: np.ndarray, capacity: int) -> Counter:
-    """Unbounded knapsack: the lengths with the highest total price that fit a sequence."""
+def _best_fillings(prices: np.ndarray, capacity: int, wanted: np.ndarray) -> Iterator[Counter]:
+    """For each length ``wanted`` in a sequence, what fits beside it at the highest total price (unbounded knapsack)."""
     best = np.zeros(capacity + 1)
     chosen = np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
@@ -132,51 +132,74 @@ def _best_filling(prices: np.ndarray, capacity: int) -> Counter:
             best[room], chosen[room] = value[length - 1], length
         else:
             best[room] = best[room - 1]
-    filling, room = Counter(), capacity
-    while room > 0:
-        if chosen[room]:
-            filling[int(chosen[room])] += 1
-            room -= int(chosen[room])
-        else:
-            room -= 1
-    return filling
+    for length in map(int, wanted):
+        filling, room = Counter([length]), capacity - length
+        while room > 0:
+            if chosen[room]:
+                filling[int(chosen[room])] += 1
+            room -= int(chosen[room]) or 1
+        yield filling
+
+
+def _fractional_plan(left: np.ndarray, capacity: int, steps: int, rate: float = 0.5, width: int = 64) -> Counter:
+    """How often to use which filling, not in whole numbers, so that about all pieces ``left`` are placed.
+
+    Multiplicative weights: a length is worth its tokens, the more so the longer it is,
+    since short pieces find a place later as well; its price falls by a factor with the
+    share of its pieces that is placed, and to nothing once all are. Each step solves one
+    knapsack and takes fillings for up to ``width`` lengths that lag behind most, as far
+    as they have no length in common.
+    """
+    placed, used = np.zeros(capacity + 1), Counter()
+    for _ in range(steps):
+        open_ = np.flatnonzero((left > 0) & (placed < 1))
+        prices = np.zeros(capacity + 1)
+        prices[open_] = open_ * (1 + 0.2 * open_ / capacity) * np.exp(-rate * placed[open_])
+        behind = open_[np.lexsort((-open_, placed[open_]))[:width]]
+        taken: set[int] = set()
+        for filling in _best_fillings(prices, capacity, behind):
+            if taken & filling.keys() or any(n > left[length] for length, n in filling.items()):
+                continue
+            taken |= filling.keys()
+            amount = min(left[length] / n for length, n in filling.items()) / 2
+            used[frozenset(filling.items())] += amount
+            for length, n in filling.items():
+                placed[length] += amount * n / left[length]
+        if not taken:
+            break
+    return used
+
+
+def program_fillings(left: np.ndarray, capacity: int, steps: int = 150, rounds: int = 5) -> list[tuple[dict[int, int], int]]:
+    """Full sequences from the rounded solution of the linear program; takes their pieces out of ``left``.
+
+    Amounts are rounded up, most used fillings first, as long as there are pieces. What
+    that leaves is a smaller program of the same kind, solved in the next round.
+    """
+    plan: list[tuple[dict[int, int], int]] = []
+    for _ in range(rounds):
+        before = len(plan)
+        for filling, amount in sorted(_fractional_plan(left, capacity, steps).items(), key=lambda x: (-x[1], sorted(x[0]))):
+            if sum(length * n for length, n in filling) < capacity:
+                continue  # the greedy fill does no worse
+            times = min(int(np.ceil(amount)), *(int(left[length]) // n for length, n in filling))
+            if times > 0:
+                plan.append((dict(filling), times))
+                for length, n in filling:
+                    left[length] -= times * n
+        if len(plan) == before:
+            break
+    return plan
 
 
-def fillings(counts: np.ndarray, capacity: int, steps: int = 400) -> list[tuple[dict[int, int], int]]:
+def fillings(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
     """Ways to fill a sequence (copies of each length) and how often to use each.
 
     ``counts[L]`` pieces have length L. Every piece is placed exactly once and the
-    number of fillings depends on ``capacity`` and ``steps``, not on the counts.
+    number of fillings depends on ``capacity``, not on the counts.
     """
     left = counts.astype(np.int64).copy()
-    present = np.flatnonzero(left)
-    if not len(present):
-        return []
-    # Multiplicative weights on the demands: lengths that lag behind gain price.
-    covered = np.zeros(capacity + 1)
-    used: dict[frozenset, float] = {}
-    rate = np.log(len(present) + 1) * 4
-    for _ in range(steps):
-        lag = covered[present] - covered[present].min()
-        prices = np.zeros(capacity + 1)
-        prices[present] = np.exp(-rate * lag) / left[present]
-        filling = _best_filling(prices, capacity)
-        amount = min(left[length] / n for length, n in filling.items()) * 0.25
-        key = frozenset(filling.items())
-        used[key] = used.get(key, 0.0) + amount
-        for length, n in filling.items():
-            covered[length] += amount * n / left[length]
-    scale = 1 / max(covered[present].max(), 1e-12)
-    plan: list[tuple[dict[int, int], int]] = []
-    for key, amount in sorted(used.items(), key=lambda x: (-x[1], sorted(x[0]))):
-        filling = dict(key)
-        if sum(length * n for length, n in key) < capacity:
-            continue  # the greedy fill below does no worse
-        times = min(int(amount * scale), *(int(left[length]) // n for length, n in key))
-        if times > 0:
-            plan.append((filling, times))
-            for length, n in key:
-                left[length] -= times * n
+    plan = program_fillings(left, capacity)
     # What rounding leaves: the longest piece first, then the best fit for the room, for all alike at once.
     while left.any():
         filling, room = {}, capacity
