@@ -31,26 +31,32 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tri
     )
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    """The folder of the setting, else the one that the context was given for checkpoints."""
+    context = spark.sparkContext
+    return spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that keep state between runs (insert-only loads, streams, the advisory
     history) write under this folder, which on a cluster is shared storage.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage before running stateful jobs"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` only when none is set."""
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not current:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
+    if not _configured_root(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
 
 
