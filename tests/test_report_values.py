@@ -69,6 +69,9 @@ def test_latest_advisory_of_a_trip(spark):
     latest = J.with_latest_advisory(trips, J.latest_per_day(days))
     # An advisory that ends on a day covers only its first instant.
     assert {r.trip: r.advisory_id for r in latest.collect()} == {1: "a", 2: "b", 3: "c", 4: None, 5: None}
+    # Trips meet all advisories of a day in one row, not one by one.
+    lists = J.active_by_day(days).collect()
+    assert len({(r.borough_key, r.day, r.at_midnight) for r in lists}) == len(lists) and max(len(r.active) for r in lists) == 3
     pairs = J.interval_matches(trips, days).select("trip", "advisory_id").collect()
     assert sorted(map(tuple, pairs)) == [(1, "a"), (2, "a"), (2, "b"), (2, "c"), (3, "a"), (3, "c")]
 
