@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tripmart.operators import loads as L
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
 
@@ -13,6 +14,15 @@ def shuffles(df):
     return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def test_new_rows_are_found_in_even_tasks(spark):
+    held = spark.createDataFrame([(1, None, 0.0), (1, None, 0.0), (2, 5, 1.0)], "a int, b int, c double")
+    batch = spark.createDataFrame([(1, None, -0.0, "x"), (2, None, 1.0, "y"), (2, None, 1.0, "y"), (2, 5, 2.0, None)],
+                                  "a int, b int, c double, d string")
+    new = L.insert_new(held, batch, ["a", "b", "c"], (3, ["a", "b"]))
+    assert sorted(map(str, new.collect())) == sorted(map(str, batch.collect()[1:]))
+    assert shuffles(new) == 1 and new.rdd.getNumPartitions() == 3
+
+
 def test_partitioned_writes_need_no_sort(spark):
     rows = spark.range(100).select("id", (F.col("id") % (OPEN_FILES + 3)).alias("part"))
     warehouse, name = Warehouse(spark, new_work_dir(spark, "unsorted")), "spark.sql.maxConcurrentOutputFileWriters"
