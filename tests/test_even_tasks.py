@@ -32,3 +32,10 @@ def test_partitioned_writes_need_no_sort(spark):
     warehouse.append(rows, "raw", "t", partition_by=["part"])
     assert spark.conf.get(name) == before
     assert Counter(map(tuple, warehouse.read("raw", "t").collect())) == Counter(map(tuple, rows.collect()))
+
+
+def test_corrections_shuffle_once(spark):
+    held, batch = (spark.createDataFrame(rows, "k int, v int") for rows in ([(1, 1), (1, 1), (None, 2)], [(None, 3), (4, 4)]))
+    result = L.apply_corrections(held, batch, ["k"])
+    assert {tuple(r) for r in result.collect()} == {(1, 1, 1, "untouched"), (None, 3, 1, "corrected"), (4, 4, 1, "new")}
+    assert shuffles(result) == 1
