@@ -39,3 +39,12 @@ def test_corrections_shuffle_once(spark):
     result = L.apply_corrections(held, batch, ["k"])
     assert {tuple(r) for r in result.collect()} == {(1, 1, 1, "untouched"), (None, 3, 1, "corrected"), (4, 4, 1, "new")}
     assert shuffles(result) == 1
+
+
+def test_second_load_spreads_its_rows(spark, sf001, monkeypatch):
+    from tripmart.plans import loads
+    seen, insert = [], loads.insert_new
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(loads, "insert_new", lambda *a: seen.append(a[3]) or insert(*a))
+    report = loads.trip_load_report(spark, sf001).collect()
+    assert seen[0] is None and seen[1][0] > 2 and all(not r.rows_inserted for r in report if r.run == 2)
