@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tripmart.operators import loads as L
+from tripmart.plans import profiling
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
 
@@ -48,3 +49,7 @@ def test_second_load_spreads_its_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(loads, "insert_new", lambda *a: seen.append(a[3]) or insert(*a))
     report = loads.trip_load_report(spark, sf001).collect()
     assert seen[0] is None and seen[1][0] > 2 and all(not r.rows_inserted for r in report if r.run == 2)
+
+
+def test_duplicates_shuffle_once(spark, sf001):
+    assert shuffles(profiling.duplicate_trip_groups(spark, sf001)) == 1

@@ -11,13 +11,14 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from tripmart.operators import clean as C
 from tripmart.operators import reports as R
 from tripmart.operators.drift import column_drift
+from tripmart.operators.loads import tasks_for
 from tripmart.plans import reports as PR
 from tripmart.plans import trips as PT
 from tripmart.plans import weather as PW
 from tripmart.plans import zones as PZ
 from tripmart.plans.loads import landed_months
 from tripmart.sources.sinks import stored
-from tripmart.sources.tables import TRIP_COLUMNS, TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
+from tripmart.sources.tables import RIDE_KEY, TRIP_COLUMNS, TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
 
 
 def _sort_key(df: DataFrame, c: str) -> Column:
@@ -151,9 +152,9 @@ def heavy_pickup_zones_approx(spark: SparkSession, data_dir: str, share: float =
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys delivered more than once, with row and distinct-version counts."""
     landed = PT.landed_trips(spark, data_dir)
-    whole = F.struct(*[F.col(c) for c in landed.columns])
-    return (landed.groupBy(*TRIP_NATURAL_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("versions"))
+    versions = landed.repartition(tasks_for(landed), *RIDE_KEY).groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (versions.groupBy(*TRIP_NATURAL_KEY)
+            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .filter(F.col("rows") > 1))
 
 
