@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tripmart.operators import loads as L
-from tripmart.plans import profiling
+from tripmart.plans import profiling, trips
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
 
@@ -53,3 +53,9 @@ def test_second_load_spreads_its_rows(spark, sf001, monkeypatch):
 
 def test_duplicates_shuffle_once(spark, sf001):
     assert shuffles(profiling.duplicate_trip_groups(spark, sf001)) == 1
+
+
+def test_builds_are_compared_in_even_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 500)
+    landed = trips.landed_trips(spark, sf001).count()
+    assert trips.clean_vs_strict_compare(spark, sf001).rdd.getNumPartitions() == 2 * (1 + landed // 500)
