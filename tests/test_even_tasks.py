@@ -8,6 +8,8 @@ from tripmart.operators import loads as L
 from tripmart.plans import profiling, trips
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
+from tripmart.sources.tables import TRIP_NATURAL_KEY
+from tripmart.streaming import jobs as streams
 
 
 def shuffles(df):
@@ -59,3 +61,10 @@ def test_builds_are_compared_in_even_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(L, "ROWS_PER_TASK", 500)
     landed = trips.landed_trips(spark, sf001).count()
     assert trips.clean_vs_strict_compare(spark, sf001).rdd.getNumPartitions() == 2 * (1 + landed // 500)
+
+
+def test_stream_keeps_one_row_per_key_in_even_tasks(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(streams, "tasks_for", lambda rows: seen.append(7) or 7)
+    kept = streams.trip_stream_ingest(spark, sf001)
+    assert seen and kept.count() == trips.landed_trips(spark, sf001).select(*TRIP_NATURAL_KEY).distinct().count()

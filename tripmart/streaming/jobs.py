@@ -29,14 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators import advisories as A
 from tripmart.operators import clean as C
 from tripmart.operators import weather as W
-from tripmart.operators.loads import insert_new
+from tripmart.operators.loads import insert_new, tasks_for
 from tripmart.operators.mart import hour_start
 from tripmart.sources.lineage import (
     ADVISORY_SOURCE, TRIP_SOURCE, batch_id_of, instant, run_clock, with_lineage,
 )
 from tripmart.sources.sinks import stored
 from tripmart.sources.tables import (
-    LINEAGE_COLUMNS, PAGES, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, table_path,
+    LINEAGE_COLUMNS, PAGES, RIDE_KEY, TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, WEATHER, table_path,
 )
 
 
@@ -106,12 +106,13 @@ def ingest_trips(stream: DataFrame, target: str, checkpoint: str) -> StreamingQu
         spark = batch.sparkSession
         done = [b for b in complete_versions(spark, target, "batch") if b != batch_id]
         day = F.to_date("lpep_pickup_datetime").alias(PICKUP_DATE)
-        rows = batch.select(*TRIP_INPUT_COLUMNS, day).dropDuplicates(TRIP_NATURAL_KEY)
+        tasks = tasks_for(batch)
+        rows = batch.select(*TRIP_INPUT_COLUMNS, day).repartition(tasks, *RIDE_KEY).dropDuplicates(TRIP_NATURAL_KEY)
         if done:
             dates = [r[0] for r in batch.select(day).distinct().collect()]  # one per calendar day
             touched = F.col(PICKUP_DATE).isin([d for d in dates if d]) | (F.col(PICKUP_DATE).isNull() & F.lit(None in dates))
             held = _ingested(spark, target, done).filter(touched).select(*TRIP_NATURAL_KEY)
-            rows = insert_new(held, rows, TRIP_NATURAL_KEY)
+            rows = insert_new(held, rows, TRIP_NATURAL_KEY, (tasks + tasks_for(held), RIDE_KEY))
         now = run_clock()
         out = with_lineage(rows, TRIP_SOURCE, now, batch_id_of(now))
         out.hint("rebalance", PICKUP_DATE).write.mode("overwrite").partitionBy(PICKUP_DATE).parquet(f"{target}/batch={batch_id}")
