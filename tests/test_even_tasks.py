@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripmart.operators import loads as L
-from tripmart.plans import profiling, trips
+from tripmart.plans import models, profiling, trips
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
 from tripmart.sources.tables import TRIP_NATURAL_KEY
@@ -68,3 +69,18 @@ def test_stream_keeps_one_row_per_key_in_even_tasks(spark, sf001, monkeypatch):
     monkeypatch.setattr(streams, "tasks_for", lambda rows: seen.append(7) or 7)
     kept = streams.trip_stream_ingest(spark, sf001)
     assert seen and kept.count() == trips.landed_trips(spark, sf001).select(*TRIP_NATURAL_KEY).distinct().count()
+
+
+def test_model_trains_on_even_parts(spark, sf001, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    class Trainer:
+        def fit(self, rows):
+            raise Stop(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(models, "_gbt", lambda *_: Trainer())
+    with pytest.raises(Stop) as stopped:
+        models.trip_duration_model(spark, sf001)
+    assert stopped.value.args[0] > 4
