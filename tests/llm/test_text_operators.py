@@ -9,12 +9,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages, drop_contaminated
 from tripmart.llm import near_duplicates
 from tripmart.llm.components import connected_components
 from tripmart.llm.decontamination import PhraseAutomaton, _find, contamination, without_spans
-from tripmart.llm.near_duplicates import _likely, near_duplicate_groups
+from tripmart.llm.near_duplicates import _likely, _meetings, near_duplicate_groups
 from tripmart.llm.packing import TextEncoder, fillings, pack_documents, program_fillings, special_tokens, vocabulary
 from tripmart.llm.quality_rules import fit_votes, judged, text_counts
 from tripmart.llm.repeats import LevelledArrays, _segments, without_repeats
@@ -282,3 +283,17 @@ def test_text_filter_loses_no_wanted_id(spark):
     found = {r.id for r in _likely(ids, wanted).collect()}
     assert {r.id for r in wanted.collect()} <= found
     assert len(found) < 1000
+
+
+def test_members_of_large_groups_get_their_details_once(spark):
+    members = spark.range(40).select("id", (F.col("id") % 7).alias("component"), F.lit(1).alias("list"))
+    details = spark.range(50).select("id", (F.col("id") * 2).alias("n"))
+    met = _meetings(members, "list", F.lit(1), 5, details)
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join Inner, (id")  # details are joined below, before rows are dealt
+    rows, sides = met.collect(), {}
+    assert all(r.n == 2 * r.id for r in rows)
+    for r in rows:
+        sides.setdefault(r.meeting, []).append(r)
+    pairs = {frozenset((a.id, b.id)) for side in sides.values() for a in side if a.on_left for b in side if b.on_right}
+    assert all(frozenset((a, b)) in pairs for a in range(40) for b in range(a) if a % 7 != b % 7)

@@ -131,12 +131,13 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield bounded(pa.Table.from_batches(held).combine_chunks())
 
 
-def _meetings(members: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
-    """``members`` dealt to meetings: any two of a group with different components meet in one.
+def _meetings(members: DataFrame, group: str, weight: Column, limit: int, details: DataFrame) -> DataFrame:
+    """``members`` with their ``details`` dealt to meetings: any two of a group with different components meet in one.
 
-    ``members`` has id, component and the column ``group``. A meeting has a left and a right
-    side, each of about ``limit`` in weight. The group's main component is only on the right,
-    so it is sent once as long as what stands outside of it fits in one side.
+    ``members`` has id, component and the column ``group``, ``details`` has id and what is to
+    be compared. A meeting has a left and a right side, each of about ``limit`` in weight. The
+    group's main component is only on the right, so it is sent once as long as what stands
+    outside of it fits in one side. Details are joined to each member once, before it is dealt.
     """
     sizes = (members.groupBy(group, "component").agg(F.sum(weight).alias("own")).groupBy(group)
              .agg(F.sum("own").alias("total"), F.max("own").alias("most"), F.max_by("component", F.struct("own", "component")).alias("main")))
@@ -151,9 +152,10 @@ def _meetings(members: DataFrame, group: str, weight: Column, limit: int) -> Dat
     as_left = F.transform(F.sequence(zero, rights - 1), lambda y: place(left, y, yes, y == right))
     as_right = F.transform(F.sequence(zero, lefts - 1), lambda x: place(x, right, no, yes))
     places = F.when(outside, F.concat(as_left, F.filter(as_right, lambda p: p["x"] != left))).otherwise(as_right)
-    return (members.join(sizes.where("most < total"), group).withColumn("place", F.explode(places))
-            .withColumn("meeting", F.xxhash64(group, "place.x", "place.y"))
-            .select("meeting", "id", "component", "place.on_left", "place.on_right"))
+    dealt = members.join(sizes.where("most < total"), group).select(F.col(group).alias("group"), "id", "component", places.alias("places"))
+    return (dealt.join(details, "id").withColumn("place", F.explode("places"))
+            .withColumn("meeting", F.xxhash64("group", "place.x", "place.y"))
+            .select("meeting", "id", "component", "place.on_left", "place.on_right", *[c for c in details.columns if c != "id"]))
 
 
 def _likely_partners(share: float):
@@ -285,10 +287,12 @@ def _clusters_between_components(lists: DataFrame, details: DataFrame, least_sha
     lists, long = _mixed(lists), F.col("size") > LONG_LIST
     members = lists.where(~long).select("list", "id", "component")
     if not lists.where(long).isEmpty():
-        further = details.select("id", F.posexplode(F.slice("keys", POSTED + 1, SPLITTING)).alias("next", "key"))
-        split = _mixed(lists.where(long).drop("size").join(further, "id").withColumn("list", F.xxhash64("list", "next", "key")))
+        further = details.select("id", F.slice("keys", POSTED + 1, SPLITTING).alias("further"))
+        keyed = written(lists.where(long).drop("size").join(further, "id"), "long-lists")
+        split = _mixed(keyed.select("id", "component", "list", F.posexplode("further").alias("next", "key"))
+                       .select(F.xxhash64("list", "next", "key").alias("list"), "id", "component"))
         members = members.unionByName(split.select("list", "id", "component"))
-    met = _meetings(members, "list", F.lit(1), LONG_LIST).join(details.select("id", "n", "signature"), "id")
+    met = _meetings(members, "list", F.lit(1), LONG_LIST, details.select("id", "n", "signature"))
     found = written(_in_meetings(met).mapInArrow(_likely_partners(least_share), "id long, component long, cluster long").distinct(), "likely-partners")
     whole = connected_components(found.select(F.col("component").alias("a"), F.col("cluster").alias("b")))
     return (found.select("id", "component").distinct()
@@ -332,7 +336,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     if not members.isEmpty():
         held = _wanted_sets(members.select("id"), docs, shingle_words)
         sized = members.join(details.select("id", "n"), "id")
-        met = _in_meetings(_meetings(sized, "cluster", F.col("n"), MET_SHINGLES).join(held, "id"))
+        met = _in_meetings(_meetings(sized, "cluster", F.col("n"), MET_SHINGLES, held))
         links = links.unionByName(written(met.mapInArrow(_links_that_join(percent), "a long, b long"), "joining-links"))
         known = connected_components(links)
 
