@@ -4,11 +4,13 @@ import random
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tripmart.llm import toxicity as toxicity_module
 from tripmart.llm.html_text import DecisionTree, extracted, labelled_blocks, main_text
 from tripmart.llm.licenses import _TEXTS, licensed_files
 from tripmart.llm.quality_model import quality_scores
-from tripmart.llm.toxicity import toxicity
+from tripmart.llm.toxicity import held_out, toxicity
 from tripmart.llm.url_filter import judged_urls
 
 
@@ -36,6 +38,20 @@ def test_toxic_texts_are_found(spark, documents):
     assert none.where("rejected").count() == 0
 
 
+def test_classifier_learns_from_every_labelled_text_in_parallel(spark, documents, monkeypatch):
+    # "meanword" stands for an insult; every text has a number that only it has.
+    rows = [(i, f"a plain text {i} " + ("meanword" if i % 10 == 0 else "friend")) for i in range(9000)]
+    docs, labels = documents(rows), spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    seen, learn = [], toxicity_module._learn_round
+    monkeypatch.setattr(toxicity_module, "TEXTS_PER_TASK", 1000)
+    monkeypatch.setattr(toxicity_module, "_learn_round", lambda model, texts, tasks, *a: seen.append((texts, tasks)) or learn(model, texts, tasks, *a))
+    got = toxicity(docs, labels).where(held_out(F.col("doc_id"))).collect()
+    assert np.mean([r.rejected == (r.doc_id % 10 == 0) for r in got]) >= 0.99
+    texts, tasks = seen[0]
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0  # thresholds come from these
+    assert tasks >= 5 and texts.count() == labels.where(~held_out(F.col("doc_id")) & ~apart).count() > 5000
+
+
 def test_poor_texts_score_low(spark, documents):
     docs, labels = labelled_texts(spark, documents, lambda w, rng: [x.upper() + "###" for x in w])
     table = spark.createDataFrame([(d, 1 - x) for d, x in labels], "doc_id long, quality int")
