@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.operators import clean as C
 from tripmart.operators import loads as L
-from tripmart.plans import models, profiling, trips
+from tripmart.operators import mart as M
+from tripmart.plans import models, profiling, reports, trips
 from tripmart.session import new_work_dir
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
 from tripmart.sources.tables import TRIP_NATURAL_KEY
@@ -84,3 +86,24 @@ def test_model_trains_on_even_parts(spark, sf001, monkeypatch):
     with pytest.raises(Stop) as stopped:
         models.trip_duration_model(spark, sf001)
     assert stopped.value.args[0] > 4
+
+
+def test_trips_are_counted_without_sorting(spark, sf001):
+    def sorted_groups(df):
+        return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "SortAggregate" in line]
+
+    assert not any("pickup_datetime" in line for line in sorted_groups(reports.advisory_impact(spark, sf001)))
+    numbers = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert len(sorted_groups(profiling.column_figures(numbers, "t"))) <= 2  # only the last step, of a row per frequency
+
+
+def test_cents_and_minutes_equal_decimal_rounding(spark):
+    amounts = [None, 0.0, -0.0, 0.07, 1.005, 2.675, -3.335, 12.3, -0.001, 1e14 + 0.015625, 1e17, 1e300, float("inf"), float("nan")]
+    rows = spark.createDataFrame([(a,) for a in amounts], "a double")
+    assert [str(r[0]) for r in rows.select(C.cents(F.col("a"))).collect()] == [str(r[0]) for r in rows.select(F.round("a", 2)).collect()]
+    start = C.ntz("2026-03-01 00:00:00")
+    trips = spark.range(60, 86401).select(
+        "id", start.alias("lpep_pickup_datetime"), (start + F.make_dt_interval(secs=F.col("id"))).alias("lpep_dropoff_datetime"),
+        *[F.lit(1).alias(c) for c in ("PULocationID", "DOLocationID", "passenger_count", "trip_distance", "fare_amount", "total_amount")])
+    fact = M.fact_trip(trips, keep=("id",))
+    assert fact.count() == 86341 and fact.filter(F.col("trip_duration_min") != F.round(F.col("id") / 60.0, 2)).isEmpty()

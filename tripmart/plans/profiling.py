@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType
 
 from tripmart.operators import clean as C
 from tripmart.operators import reports as R
@@ -21,43 +21,41 @@ from tripmart.sources.sinks import stored
 from tripmart.sources.tables import RIDE_KEY, TRIP_COLUMNS, TRIP_NATURAL_KEY, TRIPS, ZONES, read_table
 
 
-def _sort_key(df: DataFrame, c: str) -> Column:
-    """A struct ordering the values of column ``c`` in the column's own order."""
-    dtype = df.schema[c].dataType
-    col = F.col(c)
-    if isinstance(dtype, NumericType):
-        num, text = col.cast("double") + F.lit(0.0), F.lit(None).cast("string")
-    elif isinstance(dtype, StringType):
-        num, text = F.lit(None).cast("double"), col
-    else:
-        # dates and times print in a fixed-width form that sorts like the values
-        num, text = F.lit(None).cast("double"), col.cast("string")
-    return F.struct(num.alias("n"), text.alias("s"))
-
-
-def _as_text(df: DataFrame, column: str) -> Column:
-    """A value as text such that equal values have equal texts: -0.0 is 0.0."""
+def _as_text(df: DataFrame, column: str, value: Column) -> Column:
+    """A value of ``column`` as text; -0.0 is 0.0."""
     fraction = isinstance(df.schema[column].dataType, (DoubleType, FloatType))
-    return (F.col(column) + F.lit(0.0) if fraction else F.col(column)).cast("string")
+    return (value + F.lit(0.0) if fraction else value).cast("string")
 
 
-def value_counts(df: DataFrame, table: str) -> DataFrame:
-    """(table, column, value as text, sort key, count) for every value of every column, NULL included.
+def column_figures(df: DataFrame, table: str) -> DataFrame:
+    """Per column of ``df``: rows, non-NULL rows, distinct values, and least, greatest and most common value as text.
 
-    One scan unpivots all columns; the counts are combined inside each task
-    before the shuffle, so the shuffle carries distinct values, not rows.
+    Columns of one type are counted together, in their own type and order: each task combines
+    equal values before the shuffle, and only the three values reported become text. Values of
+    a column that occur equally often are then reduced to their least and greatest.
     """
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value"),
-                 _sort_key(df, c).alias("key"))
-        for c in df.columns
-    ])
-    return (
-        df.select(F.inline(cells))
-        .groupBy("column_name", "value", "key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("table_name", F.lit(table))
-    )
+    by_type: dict[str, list[str]] = {}
+    for c in df.columns:
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    return reduce(DataFrame.unionByName, [_figures_of(df, columns) for columns in by_type.values()]).withColumn(
+        "table_name", F.lit(table))
+
+
+def _figures_of(df: DataFrame, columns: list[str]) -> DataFrame:
+    """:func:`column_figures` of columns that share a type."""
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("v")) for i, c in enumerate(columns)])))
+    counts = cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    as_frequent = counts.groupBy("i", "cnt").agg(
+        F.count(F.lit(1)).alias("groups"), F.count("v").alias("values"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    most_first = F.when(F.col("values") > 0, F.struct(-F.col("cnt"), F.col("lo")))
+    figures = as_frequent.groupBy("i").agg(
+        F.sum(F.col("cnt") * F.col("groups")).alias("total_rows"),
+        F.sum(F.col("cnt") * F.col("values")).alias("non_null"),
+        F.sum("values").alias("distinct_count"),
+        F.min("lo").alias("min_value"), F.max("hi").alias("max_value"), F.min_by("lo", most_first).alias("most_common_value"))
+    return figures.select(
+        F.array(*map(F.lit, columns))[F.col("i")].alias("column_name"), "total_rows", "non_null", "distinct_count",
+        *[_as_text(df, columns[0], F.col(v)).alias(v) for v in ("min_value", "max_value", "most_common_value")])
 
 
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,17 +65,7 @@ def profile(tables: dict[str, DataFrame]) -> DataFrame:
         [(t, c, df.schema[c].dataType.simpleString(), i) for t, df in tables.items()
          for i, c in enumerate(df.columns)],
         "table_name string, column_name string, data_type string, ordinal int")
-    counts = reduce(lambda a, b: a.unionByName(b), [value_counts(df, t) for t, df in tables.items()])
-    key = F.when(F.col("value").isNotNull(), F.col("key"))
-    most_first = F.when(F.col("value").isNotNull(), F.struct(-F.col("cnt"), F.col("key")))
-    per_col = counts.groupBy("table_name", "column_name").agg(
-        F.sum("cnt").alias("total_rows"),
-        F.count("value").alias("distinct_count"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("cnt"))).alias("non_null"),
-        F.min_by("value", key).alias("min_value"),
-        F.max_by("value", key).alias("max_value"),
-        F.min_by("value", most_first).alias("most_common_value"),
-    )
+    per_col = reduce(DataFrame.unionByName, [column_figures(df, t) for t, df in tables.items()])
     out = types.join(per_col, ["table_name", "column_name"], "left")
     total = F.coalesce(F.col("total_rows"), F.lit(0))
     nulls = total - F.coalesce(F.col("non_null"), F.lit(0))
