@@ -88,6 +88,16 @@ def test_model_trains_on_even_parts(spark, sf001, monkeypatch):
     assert stopped.value.args[0] > 4
 
 
+def test_new_months_are_not_compared_with_held_ones(spark, sf001, monkeypatch):
+    from tripmart.plans import loads
+    held, insert = [], loads.insert_new
+    monkeypatch.setattr(loads, "insert_new", lambda *a: held.append(a[0]) or insert(*a))
+    warehouse = Warehouse(spark, new_work_dir(spark, "months"))
+    for month in ("2026-03", "2026-04", "2026-03"):
+        loads.load_months(spark, sf001, warehouse, [month]).collect()
+    assert [h is None for h in held] == [True, True, False]
+
+
 def test_trips_are_counted_without_sorting(spark, sf001):
     def sorted_groups(df):
         return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "SortAggregate" in line]
