@@ -10,8 +10,9 @@ from tripmart.operators import loads as L
 from tripmart.operators import mart as M
 from tripmart.plans import models, profiling, reports, trips
 from tripmart.session import new_work_dir
+from tripmart.sources import sinks
 from tripmart.sources.sinks import OPEN_FILES, Warehouse, unsorted_writes
-from tripmart.sources.tables import TRIP_NATURAL_KEY
+from tripmart.sources.tables import TRIP_INPUT_COLUMNS, TRIP_NATURAL_KEY, TRIPS, read_table
 from tripmart.streaming import jobs as streams
 
 
@@ -56,6 +57,37 @@ def test_second_load_spreads_its_rows(spark, sf001, monkeypatch):
     assert seen[0] is None and seen[1][0] > 2 and all(not r.rows_inserted for r in report if r.run == 2)
 
 
+def test_second_load_reads_in_small_tasks(spark, monkeypatch):
+    from tripmart.plans import loads
+    folder, cost, tasks, append = new_work_dir(spark, "landed"), "spark.sql.files.openCostInBytes", [], Warehouse.append
+    made_up = {"VendorID": F.col("id").cast("int"), "source_file": F.lit(loads.file_name_of("2026-03"))}
+    trips = spark.range(0, 400, 1, 40).select(*[made_up.get(c, F.lit(None).cast("double")).alias(c) for c in TRIP_INPUT_COLUMNS])
+    trips.write.parquet(f"{folder}/{TRIPS}.parquet")
+
+    def landed_in_tasks():
+        return read_table(spark, folder, TRIPS).rdd.getNumPartitions()
+
+    monkeypatch.setattr(L, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(Warehouse, "append", lambda *a, **k: tasks.append(landed_in_tasks()) or append(*a, **k))
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, "1k")
+    try:
+        report = loads.trip_load_report(spark, folder, ["2026-03"])
+        tasks.append(landed_in_tasks())
+    finally:
+        spark.conf.set(cost, before)
+    assert [(r.rows_inserted, r.table_rows) for r in report.collect()] == [(400, 400), (0, 400)]
+    assert tasks[0] == tasks[2] and tasks[1] > 2 * tasks[0]
+
+
+def test_appended_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 30)
+    warehouse = Warehouse(spark, new_work_dir(spark, "files"))
+    warehouse.append(spark.range(0, 200, 1, 1).select("id", (F.col("id") % 2).alias("part")), "raw", "t", partition_by=["part"])
+    files = warehouse.read("raw", "t").groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 200 and max(f["count"] for f in files) <= 30
+
+
 def test_duplicates_shuffle_once(spark, sf001):
     assert shuffles(profiling.duplicate_trip_groups(spark, sf001)) == 1
 
